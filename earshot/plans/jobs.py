@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.ml import classifier, clustering, forecast, recommend, store
+from earshot.ml import features as ml_features
 from earshot.operators import facts as facts_ops
-from earshot.operators import insights, marts, mood, sessions, staging
-from earshot.session import apply_settings
+from earshot.operators import insights, marts, mood, quality, sessions, staging
+from earshot.plans import ingest, refresh, training
+from earshot.session import apply_settings, work_dir
+from earshot.sources import history, payloads
 from earshot.sources.tables import read_table
 
 # The reporting clock: the end of the snapshot the jobs report on.
@@ -187,3 +191,217 @@ def mood_map(spark: SparkSession, root: str) -> DataFrame:
 def flagship(spark: SparkSession, root: str) -> DataFrame:
     """How much did each listener play each day: the daily summary mart."""
     return daily_summary(spark, root).orderBy(F.col("user_id"), F.col("listening_date"))
+
+
+# Sources: landed payloads and history exports
+
+
+def flatten_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.flatten_tracks(_raw(spark, root, "catalog_payloads"))
+
+
+def flatten_artists(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.flatten_artists(_raw(spark, root, "catalog_payloads"))
+
+
+def flatten_audio_features(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.flatten_audio_features(_raw(spark, root, "catalog_payloads"))
+
+
+def now_playing(spark: SparkSession, root: str) -> DataFrame:
+    return payloads.now_playing(_raw(spark, root, "playback_snapshots"))
+
+
+def enrich_missing_features(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.enrich_missing_features(
+        _raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"), _raw(spark, root, "catalog_payloads")
+    )
+
+
+def ingest_recent_plays(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    out = work_dir(spark, "ingest")
+    return ingest.ingest_recent_payloads(
+        spark, _raw(spark, root, "recent_payloads"), _raw(spark, root, "catalog_payloads"),
+        _raw(spark, root, "track_audio"), f"{out}/listen_events", f"{out}/track_audio", f"{out}/ingest_runs",
+        now, run_id="ingest-" + now,
+    )
+
+
+def bulk_load_history(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    out = work_dir(spark, "history")
+    rows = history.normalize_history_export(_raw(spark, root, "history_files"), now)
+    rows.write.mode("append").parquet(f"{out}/listen_events")
+    return spark.read.parquet(f"{out}/listen_events")
+
+
+def load_extended_history(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    staged = history.stage_extended_history(history.parse_extended_history(_raw(spark, root, "history_files")), now)
+    return history.merge_histories(_raw(spark, root, "listen_events"), staged)
+
+
+# Operations and data quality
+
+
+def last_ingestion_run(spark: SparkSession, root: str) -> DataFrame:
+    return quality.last_ingestion_run(_raw(spark, root, "ingest_runs"))
+
+
+def source_freshness(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    return quality.source_freshness(
+        {"listen_events": _raw(spark, root, "listen_events"), "ingest_runs": _raw(spark, root, "ingest_runs")}, now
+    )
+
+
+def quality_check_rows(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> dict[str, DataFrame]:
+    """The violating rows of every declared check, for inspection."""
+    plays = _raw(spark, root, "listen_events")
+    facts = _facts(spark, root)
+    return quality.quality_checks(
+        plays, facts, track_dim(spark, root), _raw(spark, root, "track_audio"), _raw(spark, root, "cluster_runs"),
+        _raw(spark, root, "metric_runs"), marts.daily_summary(facts), now,
+    )
+
+
+def run_quality_checks(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    return quality.run_quality_checks(quality_check_rows(spark, root, now))
+
+
+def ingestion_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.ingestion_failure_alerts(_raw(spark, root, "ingest_runs"))
+
+
+# Model inputs, models and recommendations
+
+
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    return staging.latest_track_features(_raw(spark, root, "track_audio"))
+
+
+def standardized_track_features(spark: SparkSession, root: str) -> DataFrame:
+    return ml_features.standardized_track_features(_latest(spark, root))
+
+
+def cluster_features(spark: SparkSession, root: str) -> DataFrame:
+    return ml_features.cluster_features(track_dim(spark, root))
+
+
+def replay_features(spark: SparkSession, root: str) -> DataFrame:
+    return ml_features.replay_features(_facts(spark, root))
+
+
+def forecast_features(spark: SparkSession, root: str) -> DataFrame:
+    return ml_features.forecast_features(daily_summary(spark, root))
+
+
+def listener_replay_rate(spark: SparkSession, root: str) -> DataFrame:
+    return ml_features.listener_replay_rate(replay_features(spark, root))
+
+
+def listener_taste_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return ml_features.listener_taste_profiles(_plays(spark, root), ml_features.cosine_catalog(_latest(spark, root)))
+
+
+def kmeans_tracks(spark: SparkSession, root: str) -> DataFrame:
+    return clustering.kmeans_tracks(standardized_track_features(spark, root).checkpoint())
+
+
+def dbscan_tracks(spark: SparkSession, root: str, eps: float = 0.5, min_samples: int = 3) -> DataFrame:
+    return clustering.dbscan_tracks(standardized_track_features(spark, root).checkpoint(), eps=eps, min_samples=min_samples)
+
+
+def cluster_metrics(spark: SparkSession, root: str, eps: float = 0.5, min_samples: int = 3) -> DataFrame:
+    scaled = standardized_track_features(spark, root).checkpoint()
+    labels = clustering.dbscan_tracks(scaled, eps=eps, min_samples=min_samples).checkpoint()
+    return clustering.cluster_metrics(labels, scaled)
+
+
+def _replay_model(spark: SparkSession, root: str) -> classifier.ReplayModel:
+    return classifier.train_replay_classifier(replay_features(spark, root).checkpoint())
+
+
+def train_replay_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return _replay_model(spark, root).predictions
+
+
+def classifier_metrics(spark: SparkSession, root: str) -> DataFrame:
+    m = _replay_model(spark, root)
+    return classifier.classifier_metrics(m.predictions, m.train_rows)
+
+
+def feature_importances(spark: SparkSession, root: str) -> DataFrame:
+    return classifier.feature_importances(spark, _replay_model(spark, root).model)
+
+
+def forecast_volume(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_volume(forecast_features(spark, root))
+
+
+def forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_metrics(forecast.fit_holt_winters(forecast_features(spark, root)))
+
+
+def baseline_forecast(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) -> DataFrame:
+    return forecast.baseline_forecast(daily_summary(spark, root), today)
+
+
+def stored_forecast(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) -> DataFrame:
+    return forecast.stored_forecast(_raw(spark, root, "forecast_runs"), daily_summary(spark, root), today)
+
+
+def forecast_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.forecast_kpis(stored_forecast(spark, root))
+
+
+def model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return store.model_metrics(_raw(spark, root, "metric_runs"))
+
+
+def named_cluster_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return store.named_cluster_assignments(_raw(spark, root, "cluster_runs"), track_dim(spark, root))
+
+
+def cold_start_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return recommend.cold_start_recommendations(recommend.cluster_labels(_raw(spark, root, "cluster_runs")))
+
+
+def recommend_by_cluster(spark: SparkSession, root: str) -> DataFrame:
+    scaled = standardized_track_features(spark, root).checkpoint()
+    labels = recommend.cluster_labels(_raw(spark, root, "cluster_runs")).join(scaled.select("track_id"), "track_id", "left_semi")
+    recent = staging.recent_track_ids(_raw(spark, root, "listen_events"), 100)
+    return recommend.recommend_by_cluster(recent, labels, scaled)
+
+
+def recommend_cosine(spark: SparkSession, root: str) -> DataFrame:
+    catalog = ml_features.cosine_catalog(_latest(spark, root)).checkpoint()
+    return recommend.recommend_cosine(_plays(spark, root), catalog, track_dim(spark, root))
+
+
+def playlist_table(spark: SparkSession, root: str, today: str = DEFAULT_TODAY) -> DataFrame:
+    out = work_dir(spark, "playlists")
+    recommend.playlist_table(recommend_cosine(spark, root), today).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def run_training(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    facts = _facts(spark, root).checkpoint()
+    return training.run_training(
+        spark, facts, _latest(spark, root), marts.daily_summary(facts), run_id="weekly-" + now, now=now,
+        root=work_dir(spark, "models"),
+    )
+
+
+# Scheduled mart jobs and exports
+
+
+def build_marts(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    return refresh.build_marts(
+        spark, _raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"),
+        _raw(spark, root, "artist_catalog"), work_dir(spark, "marts"), now,
+    )
+
+
+def export_leaderboard_csv(spark: SparkSession, root: str) -> DataFrame:
+    out = work_dir(spark, "leaderboard")
+    rows = insights.leaderboard_csv_rows(top_artists(spark, root))
+    insights.write_leaderboard_csv(rows, out)
+    return insights.read_leaderboard_csv(spark, out, "user_id bigint, Rank bigint, Artist string, Plays bigint, Minutes double")
