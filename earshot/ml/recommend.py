@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import AUDIO12, CLUSTER11, latest_run_filter
 from earshot.ml.features import recent_catalog_plays
-from earshot.ml.neighbours import build_blocks, exact_nearest
+from earshot.ml.neighbours import build_blocks, exact_nearest, exact_within
 from earshot.operators.staging import top_k
 
 TRACK_URI_PREFIX = "spotify:track:"
@@ -80,9 +80,17 @@ def recommend_by_cluster(
     exclude = recent.select(*by, "track_id")
     top, far = exact_nearest(queries, by, index, n, exclude, recent_limit, with_farthest=True)
     maxd = F.when(F.col("max_distance") > 0, F.col("max_distance")).otherwise(F.lit(1.0))
-    recs = top.join(far, list(by)).join(labels, "track_id").select(
-        *by, "rank", "track_id", "cluster_id", F.round(1.1 - F.col("distance") / maxd, 4).alias("score")
+    score = F.round(1.1 - F.col("distance") / maxd, 4)
+    # Scores are ranked after rounding, so every candidate whose rounded score
+    # ties the n-th one competes on track_id: fetch them with a range query.
+    nth = top.join(far, list(by)).groupBy(*by).agg(F.min(score).alias("_s_n"), F.first(maxd).alias("_maxd"))
+    reach = queries.join(nth, list(by)).withColumn(
+        "_reach", (1.1 - F.col("_s_n") + 0.00005) * F.col("_maxd") * (1 + 1e-12)
     )
+    ties = exact_within(reach, by, index, "_reach", exclude)
+    scored = ties.join(far, list(by)).select(*by, "track_id", score.alias("score"))
+    ranked = top_k(scored, by, [F.col("score").desc(), F.col("track_id").asc()], n)
+    recs = ranked.join(labels, "track_id").select(*by, "rank", "track_id", "cluster_id", "score")
     cold = cold_start_recommendations(labels, n)
     users = recent.select(*by).distinct().join(recs.select(*by).distinct(), list(by), "left_anti")
     fallback = users.withColumn("_one", F.lit(1)).join(F.broadcast(cold.withColumn("_one", F.lit(1))), "_one").drop("_one")
