@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import AUDIO12, CLUSTER11, monday_weekday, nan_to_null, utc_date, utc_hour
 from earshot.functions.joins import DEFAULT_HOT_KEY_ROWS, lookup_join
-from earshot.operators.staging import top_k
+from earshot.operators.facts import LISTENING_FACTS_SQL
+from earshot.operators.marts import DAILY_SUMMARY_SQL
+from earshot.operators.staging import LATEST_TRACK_FEATURES_SQL, top_k
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -61,14 +63,23 @@ def standardized_track_features(latest_features: DataFrame, cols: Sequence[str]
     return standardize(rows, cols)
 
 
-STANDARDIZED_TRACK_FEATURES_SQL = """
-WITH f AS (%(latest)s),
-c AS (SELECT * FROM f WHERE %(complete)s),
-s AS (SELECT %(stats)s FROM c)
-SELECT track_id, %(z)s FROM c, s
+def _standardized_sql(cols: Sequence[str]) -> str:
+    complete = " AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in cols)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in cols)
+    z = ", ".join(
+        f"(CAST({c} AS DOUBLE) - m_{c}) / CASE WHEN coalesce(s_{c}, 0) = 0 THEN 1.0 ELSE s_{c} END AS {c}" for c in cols
+    )
+    return f"""
+WITH f AS ({LATEST_TRACK_FEATURES_SQL}),
+c AS (SELECT * FROM f WHERE {complete}),
+s AS (SELECT {stats} FROM c)
+SELECT track_id, {z} FROM c, s
 """
 
 
+STANDARDIZED_TRACK_FEATURES_SQL = _standardized_sql(CLUSTER11)
+
+
 def cosine_catalog(latest_features: DataFrame, cols: Sequence[str] = AUDIO12) -> DataFrame:
     """The recommendation catalogue: every latest feature row, NULL or NaN as 0.0, z-scored."""
     rows = latest_features.select(
@@ -122,8 +133,8 @@ def replay_features(
     )
 
 
-REPLAY_FEATURES_SQL = """
-WITH facts AS (%(facts)s)
+REPLAY_FEATURES_SQL = f"""
+WITH facts AS ({LISTENING_FACTS_SQL})
 SELECT user_id, track_id, played_at, artist_id, danceability, energy, valence, tempo, loudness, speechiness,
        acousticness, instrumentalness, liveness, key, mode, time_signature, duration_ms, hour_of_day,
        CAST(isodow(timezone('UTC', played_at)) - 1 AS BIGINT) AS day_of_week,
@@ -163,6 +174,18 @@ def forecast_features(daily: DataFrame, by: Sequence[str] = ("user_id",)) -> Dat
     )
 
 
+FORECAST_FEATURES_SQL = f"""
+WITH daily AS ({DAILY_SUMMARY_SQL}),
+span AS (SELECT user_id, min(listening_date) AS lo, max(listening_date) AS hi FROM daily GROUP BY 1),
+spine AS (SELECT user_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT s.user_id, s.date, coalesce(d.minutes_listened, 0.0) AS minutes_listened,
+       CAST(coalesce(d.track_count, 0) AS BIGINT) AS track_count, CAST(coalesce(d.artist_count, 0) AS BIGINT) AS artist_count,
+       CAST(isodow(s.date) - 1 AS BIGINT) AS day_of_week, isodow(s.date) >= 6 AS is_weekend,
+       CAST(month(s.date) AS BIGINT) AS month
+FROM spine s LEFT JOIN daily d ON d.user_id = s.user_id AND d.listening_date = s.date
+"""
+
+
 def listener_replay_rate(replays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per listener: plays, replays within the horizon, replay rate, distinct tracks, favourite track share."""
     per_track = replays.groupBy(*by, "track_id").agg(
@@ -180,6 +203,16 @@ def listener_replay_rate(replays: DataFrame, by: Sequence[str] = ("user_id",)) -
     )
 
 
+LISTENER_REPLAY_RATE_SQL = f"""
+WITH rf AS ({REPLAY_FEATURES_SQL}),
+t AS (SELECT user_id, track_id, count(*) AS n, count(*) FILTER (WHERE target_replayed) AS r FROM rf GROUP BY 1, 2)
+SELECT user_id, CAST(sum(n) AS BIGINT) AS plays, CAST(sum(r) AS BIGINT) AS replayed, sum(r) / sum(n) AS replay_rate,
+       count(*) AS distinct_tracks, arg_min(track_id, (-n, track_id)) AS top_track_id,
+       arg_min(n, (-n, track_id)) / sum(n) AS top_track_share
+FROM t GROUP BY 1
+"""
+
+
 def listener_taste_profiles(
     plays: DataFrame, catalog: DataFrame, by: Sequence[str] = ("user_id",),
     hot_rows: int | None = DEFAULT_HOT_KEY_ROWS,

@@ -57,7 +57,7 @@ def listening_facts(
 LISTENING_FACTS_SQL = f"""
 WITH d AS ({DEDUP_PLAYS_SQL}),
 f AS ({LATEST_TRACK_FEATURES_SQL}),
-s AS ({SESSIONIZE_SQL % {"dedup": DEDUP_PLAYS_SQL}})
+s AS ({SESSIONIZE_SQL})
 SELECT d.user_id, d.track_id, d.track_name, d.artist_id, d.artist_name, d.artist_ids, d.artist_names,
        d.album_name, d.album_id, d.played_at, d.context, d.loaded_at,
        f.danceability, f.energy, f.key, f.loudness, f.mode, f.speechiness, f.acousticness,

@@ -108,6 +108,18 @@ FROM facts GROUP BY 1
 """
 
 
+OVERVIEW_KPIS_SQL = f"""
+WITH {FACTS_CTE},
+d AS (SELECT user_id, CAST(timezone('UTC', played_at) AS DATE) AS listening_date,
+             CAST(sum(duration_ms) AS DOUBLE) / 60000.0 AS m, count(DISTINCT track_id) AS t,
+             count(DISTINCT artist_id) AS a FROM facts GROUP BY 1, 2)
+SELECT user_id, coalesce(sum(m), 0.0) AS total_minutes, CAST(sum(t) AS BIGINT) AS track_days,
+       CAST(sum(a) AS BIGINT) AS artist_days, count(*) AS active_days,
+       coalesce(sum(m), 0.0) / count(*) AS avg_minutes_per_day
+FROM d GROUP BY 1
+"""
+
+
 def overview_kpis(daily: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per listener from the daily summary: total minutes, track-days, artist-days, active days, mean."""
     return daily.groupBy(*by).agg(
@@ -211,6 +223,16 @@ def leaderboard_kpis(top: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFr
     ).withColumn("leader_pct", F.round(100.0 * F.col("leader_listens") / F.col("top_total"), 1))
 
 
+LEADERBOARD_KPIS_SQL = TOP_ARTISTS_SQL.replace(
+    "SELECT user_id, rank, artist_name, listen_count, minutes_listened FROM r WHERE rank <= 10",
+    """, t AS (SELECT * FROM r WHERE rank <= 10)
+SELECT user_id, arg_min(artist_name, rank) AS leader, arg_min(listen_count, rank) AS leader_listens,
+       CAST(sum(listen_count) AS BIGINT) AS top_total,
+       round(100.0 * arg_min(listen_count, rank) / sum(listen_count), 1) AS leader_pct
+FROM t GROUP BY 1""",
+)
+
+
 def popular_recommendations(raw_plays: DataFrame, n: int = 5, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per listener, the most played (track, artist) name pairs of the raw log, as recommendations."""
     counts = raw_plays.groupBy(*by, "track_name", "artist_name").agg(F.count(F.lit(1)).alias("plays"))
@@ -240,6 +262,17 @@ FROM r WHERE rank <= 5
 """
 
 
+HEATMAP_GRID_SQL = f"""
+WITH {FACTS_CTE},
+h AS (SELECT user_id, day_of_week, hour_of_day, CAST(sum(coalesce(duration_ms, 0)) AS DOUBLE) / 60000.0 AS m
+      FROM facts GROUP BY 1, 2, 3),
+s AS (SELECT u.user_id, CAST(d.d AS BIGINT) AS day_of_week FROM (SELECT DISTINCT user_id FROM h) u, range(0, 7) d(d))
+SELECT s.user_id, s.day_of_week,
+       {", ".join(f"coalesce(sum(m) FILTER (WHERE hour_of_day = {h}), 0.0) AS h{h:02d}" for h in range(24))}
+FROM s LEFT JOIN h USING (user_id, day_of_week) GROUP BY 1, 2
+"""
+
+
 def leaderboard_csv_rows(top: DataFrame, by: Sequence[str] = ("user_id",), label: str = "Artist") -> DataFrame:
     """Display rows of a leaderboard: ``Rank``, the name column(s), ``Plays``, ``Minutes`` at 1 decimal."""
     names = [F.col("artist_name").alias(label)] if label == "Artist" else [

@@ -356,3 +356,52 @@ SELECT CAST(timezone('UTC', played_at) AS DATE) AS listening_date, CAST(sum(copi
        count(*) FILTER (WHERE played_at > first_load) AS future_plays
 FROM p GROUP BY 1
 """
+
+
+def session_summary(facts: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """One row per session: span, plays, distinct tracks and minutes.
+
+    Sessions are many and small, so the group by (listener, session) spreads
+    evenly even when one listener is hot.
+    """
+    return (
+        facts.groupBy(*by, "session_id")
+        .agg(
+            F.min("session_start_ts").alias("session_start_ts"),
+            F.max("session_end_ts").alias("session_end_ts"),
+            F.count(F.lit(1)).alias("play_count"),
+            F.count_distinct("track_id").alias("distinct_tracks"),
+            (F.sum("duration_ms").cast("double") / 60000.0).alias("minutes"),
+        )
+        .withColumn(
+            "span_minutes",
+            (F.unix_micros("session_end_ts") - F.unix_micros("session_start_ts")).cast("double") / 60_000_000.0,
+        )
+    )
+
+
+SESSION_SUMMARY_SQL = f"""
+WITH {FACTS_CTE}
+SELECT user_id, session_id, min(session_start_ts) AS session_start_ts, max(session_end_ts) AS session_end_ts,
+       count(*) AS play_count, count(DISTINCT track_id) AS distinct_tracks,
+       CAST(sum(duration_ms) AS DOUBLE) / 60000.0 AS minutes,
+       (epoch_us(max(session_end_ts)) - epoch_us(min(session_start_ts))) / 60000000.0 AS span_minutes
+FROM facts GROUP BY 1, 2
+"""
+
+
+def approx_session_quantiles(
+    sessions: DataFrame, accuracy: int = 10_000, by: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """Per listener, approximate median and 90th percentile of session plays and span.
+
+    ``percentile_approx`` keeps a bounded sketch per listener and returns
+    actual values whose rank is within n / ``accuracy`` of the exact rank.
+    """
+    return sessions.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.percentile_approx("play_count", 0.5, accuracy).cast("bigint").alias("p50_plays"),
+        F.percentile_approx("play_count", 0.9, accuracy).cast("bigint").alias("p90_plays"),
+        F.percentile_approx("span_minutes", 0.5, accuracy).alias("p50_span"),
+        F.percentile_approx("span_minutes", 0.9, accuracy).alias("p90_span"),
+    )

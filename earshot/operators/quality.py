@@ -189,8 +189,8 @@ def ingestion_failure_alerts(runs: DataFrame, watermark: str | None = None) -> D
 
 
 INGESTION_FAILURE_ALERTS_SQL = """
-SELECT time_bucket(INTERVAL 1 MINUTE, started_at) AS window_start,
-       time_bucket(INTERVAL 1 MINUTE, started_at) + INTERVAL 1 MINUTE AS window_end,
+SELECT to_timestamp(floor(epoch(started_at) / 60) * 60) AS window_start,
+       to_timestamp(floor(epoch(started_at) / 60) * 60 + 60) AS window_end,
        count(*) AS failed_runs, count(DISTINCT user_id) AS listeners
-FROM ingest_runs WHERE status = 'failed' GROUP BY 1
+FROM ingest_runs WHERE status = 'failed' GROUP BY 1, 2
 """

@@ -35,6 +35,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import MICROS_PER_DAY, session_id, whole_minutes_between
+from earshot.operators.staging import DEDUP_PLAYS_SQL
 
 SESSION_COLUMNS = (
     "session_id", "session_start_ts", "session_end_ts", "session_track_number", "gap_minutes",
@@ -196,8 +197,8 @@ def sessionize_columns(plays: DataFrame, by: Sequence[str] = ("user_id",), **kw)
     )
 
 
-SESSIONIZE_SQL = """
-WITH d AS (%(dedup)s),
+SESSIONIZE_SQL = f"""
+WITH d AS ({DEDUP_PLAYS_SQL}),
 g AS (
   SELECT user_id, track_id, played_at,
          lag(played_at) OVER (PARTITION BY user_id ORDER BY played_at, track_id) AS prev,
@@ -226,25 +227,3 @@ SELECT user_id, track_id, played_at,
        CAST(pos - start_pos + 1 AS BIGINT) AS session_track_number, gap_minutes
 FROM t
 """
-
-
-def session_summary(facts: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
-    """One row per session: span, plays, distinct tracks and minutes.
-
-    Sessions are many and small, so the group by (listener, session) spreads
-    evenly even when one listener is hot.
-    """
-    return (
-        facts.groupBy(*by, "session_id")
-        .agg(
-            F.min("session_start_ts").alias("session_start_ts"),
-            F.max("session_end_ts").alias("session_end_ts"),
-            F.count(F.lit(1)).alias("play_count"),
-            F.count_distinct("track_id").alias("distinct_tracks"),
-            (F.sum("duration_ms").cast("double") / 60000.0).alias("minutes"),
-        )
-        .withColumn(
-            "span_minutes",
-            (F.unix_micros("session_end_ts") - F.unix_micros("session_start_ts")).cast("double") / 60_000_000.0,
-        )
-    )

@@ -118,7 +118,11 @@ def genre_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
-    return sessions.session_summary(_facts(spark, root))
+    return marts.session_summary(_facts(spark, root))
+
+
+def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return marts.approx_session_quantiles(session_summary(spark, root))
 
 
 def daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:

@@ -24,18 +24,23 @@ SESSION_SETTINGS = {
 def apply_settings(spark: SparkSession) -> SparkSession:
     for k, v in SESSION_SETTINGS.items():
         spark.conf.set(k, v)
+    checkpoint_root(spark)
     return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's warehouse
+    directory (shared storage on a cluster) is used and registered as the
+    context's checkpoint folder, so ``DataFrame.checkpoint`` works.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write need a shared folder for output and checkpoints"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_earshot_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
