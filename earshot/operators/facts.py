@@ -157,12 +157,15 @@ def artist_dim(
 
 ARTIST_DIM_SQL = f"""
 WITH d AS ({DEDUP_PLAYS_SQL}),
-a AS (
-  SELECT artist_id, arg_max(artist_name, (played_at, -user_id)) AS artist_name,
-         min(played_at) AS first_listened, max(played_at) AS last_listened,
-         count(*) AS listen_count
-  FROM d WHERE artist_id IS NOT NULL AND artist_id <> '' GROUP BY artist_id
-)
+n AS (
+  SELECT artist_id, artist_name,
+         row_number() OVER (PARTITION BY artist_id ORDER BY played_at DESC, user_id ASC) AS rn,
+         min(played_at) OVER (PARTITION BY artist_id) AS first_listened,
+         max(played_at) OVER (PARTITION BY artist_id) AS last_listened,
+         count(*) OVER (PARTITION BY artist_id) AS listen_count
+  FROM d WHERE artist_id IS NOT NULL AND artist_id <> ''
+),
+a AS (SELECT artist_id, artist_name, first_listened, last_listened, listen_count FROM n WHERE rn = 1)
 SELECT a.*, c.genres, c.popularity, c.followers_total AS follower_count,
        TIMESTAMPTZ '2025-07-01 00:00:00+00' AS last_updated
 FROM a LEFT JOIN artist_catalog c USING (artist_id)

@@ -109,8 +109,10 @@ GENRE_TRENDS_SQL = f"""
 WITH {FACTS_CTE},
 d AS ({DEDUP_PLAYS_SQL}),
 ad AS (
-  SELECT artist_id, arg_max(artist_name, (played_at, -user_id)) AS artist_name
-  FROM d WHERE artist_id IS NOT NULL AND artist_id <> '' GROUP BY artist_id
+  SELECT artist_id, artist_name FROM (
+    SELECT artist_id, artist_name,
+           row_number() OVER (PARTITION BY artist_id ORDER BY played_at DESC, user_id ASC) AS rn
+    FROM d WHERE artist_id IS NOT NULL AND artist_id <> '') WHERE rn = 1
 ),
 dim AS (
   SELECT ad.artist_id,
@@ -165,8 +167,8 @@ r AS (
   FROM c
 )
 SELECT user_id, listening_date, CAST(max(total) AS BIGINT) AS total_listens,
-       arg_min(artist_name, rk) AS top_artist_name,
-       arg_min(n / total, rk) AS top_artist_share,
+       max(artist_name) FILTER (WHERE rk = 1) AS top_artist_name,
+       max(n / total) FILTER (WHERE rk = 1) AS top_artist_share,
        sum(CASE WHEN rk <= 5 THEN n / total END) AS top5_artist_concentration,
        round(sum((n / total) * (n / total)) * 10000.0, 2) AS hhi
 FROM r GROUP BY 1, 2
