@@ -75,10 +75,11 @@ def recommend_by_cluster(
         F.min_by("cluster_id", F.struct(-F.col("_n"), F.col("cluster_id"))).alias("cluster_id")
     )
     centre = known.groupBy(*by).agg(*[F.avg(c).alias(c) for c in cols])
-    queries = target.join(centre, list(by))
+    queries = target.join(centre, list(by)).checkpoint()
     index = build_blocks(points, cols, group=("cluster_id",), n_blocks=n_blocks)
     exclude = recent.select(*by, "track_id")
     top, far = exact_nearest(queries, by, index, n, exclude, recent_limit, with_farthest=True)
+    far = far.checkpoint()
     maxd = F.when(F.col("max_distance") > 0, F.col("max_distance")).otherwise(F.lit(1.0))
     score = F.round(1.1 - F.col("distance") / maxd, 4)
     # Scores are ranked after rounding, so every candidate whose rounded score
