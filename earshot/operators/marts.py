@@ -407,3 +407,45 @@ def approx_session_quantiles(
         F.percentile_approx("span_minutes", 0.5, accuracy).alias("p50_span"),
         F.percentile_approx("span_minutes", 0.9, accuracy).alias("p90_span"),
     )
+
+
+def listening_streaks(daily: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per listener: longest run of consecutive active days and the run ending on its last active day.
+
+    Gaps and islands over the daily summary: consecutive dates share
+    ``unix_date - row_number``. The window holds one row per active day.
+    """
+    w = Window.partitionBy(*by).orderBy("listening_date")
+    runs = (
+        daily.select(*by, "listening_date")
+        .withColumn("_island", F.unix_date("listening_date") - F.row_number().over(w))
+        .groupBy(*by, "_island")
+        .agg(F.count(F.lit(1)).alias("_len"), F.min("listening_date").alias("_from"), F.max("listening_date").alias("_to"))
+    )
+    return runs.groupBy(*by).agg(
+        F.max("_len").alias("longest_streak_days"),
+        F.max_by(F.struct("_len", "_from"), F.struct(F.col("_len"), -F.unix_date("_from"))).alias("_best"),
+        F.max_by(F.struct("_len", "_from", "_to"), "_to").alias("_cur"),
+        F.sum("_len").alias("active_days"),
+    ).select(
+        *by,
+        "longest_streak_days",
+        F.col("_best._from").alias("longest_streak_start"),
+        F.col("_cur._len").alias("current_streak_days"),
+        F.col("_cur._from").alias("current_streak_start"),
+        F.col("_cur._to").alias("last_active_date"),
+        "active_days",
+    )
+
+
+LISTENING_STREAKS_SQL = f"""
+WITH d AS ({DAILY_SUMMARY_SQL}),
+i AS (SELECT user_id, listening_date,
+             CAST(epoch(listening_date) / 86400 AS BIGINT)
+               - row_number() OVER (PARTITION BY user_id ORDER BY listening_date) AS island FROM d),
+r AS (SELECT user_id, island, count(*) AS len, min(listening_date) AS lo, max(listening_date) AS hi FROM i GROUP BY 1, 2)
+SELECT user_id, max(len) AS longest_streak_days, arg_max(lo, (len, -epoch(lo))) AS longest_streak_start,
+       arg_max(len, hi) AS current_streak_days, arg_max(lo, hi) AS current_streak_start,
+       max(hi) AS last_active_date, CAST(sum(len) AS BIGINT) AS active_days
+FROM r GROUP BY 1
+"""

@@ -98,7 +98,13 @@ def daily_summary_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_trends(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    return marts.genre_trends(_facts(spark, root), artist_dim(spark, root, now))
+    facts = _facts(spark, root)
+    artists = facts_ops.artist_dim(facts, now, _raw(spark, root, "artist_catalog"))
+    return marts.genre_trends(facts, artists)
+
+
+def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
+    return marts.listening_streaks(daily_summary(spark, root))
 
 
 def artist_concentration(spark: SparkSession, root: str) -> DataFrame:
