@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_HOT_KEY_ROWS = 2_000_000
+DEFAULT_SALTS = 64
 
 
 def hot_keys(key_source: DataFrame, key: str, hot_rows: int) -> DataFrame:
     """Keys occurring more than ``hot_rows`` times.
 
     There can be at most (rows / ``hot_rows``) of them, which is the bound that
-    makes broadcasting this table and the matching dimension rows safe.
+    makes broadcasting this table safe.
     """
     return (
         key_source.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .filter((F.col("_n") > hot_rows) & F.col(key).isNotNull())
-        .select(key)
+        .select(key, F.lit(True).alias("_hot"))
     )
 
 
@@ -29,19 +30,24 @@ def lookup_join(
     how: str = "left",
     hot_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     key_source: DataFrame | None = None,
+    salts: int = DEFAULT_SALTS,
 ) -> DataFrame:
-    """Join a large fact to a dimension that is unique on ``key``.
-
-    Rows of hot keys are joined to a broadcast of just their dimension rows
-    (bounded by the number of hot keys); all other rows take the ordinary
-    shuffle join, which Spark may still broadcast when the dimension is
-    measured small. ``key_source`` may be a cheap, column-pruned scan from
-    which hot keys are counted; by default ``big`` itself is counted.
+    """Join a large fact to a dimension that is unique on ``key``, salting hot keys.
+
+    Rows of hot keys get a salt from a hash of the row (stable across task
+    retries) and the dimension rows of those keys are replicated once per
+    salt, so a key holding a third of the fact is spread over ``salts``
+    tasks. Other keys keep salt 0. The big side is read once; the extra
+    dimension rows are bounded by hot keys x ``salts``. ``key_source`` may be
+    a cheap, column-pruned scan from which hot keys are counted.
     """
     if hot_rows is None:
         return big.join(dim, key, how)
     hk = F.broadcast(hot_keys(key_source if key_source is not None else big, key, hot_rows))
-    hot_dim = F.broadcast(dim.join(hk, key, "left_semi"))
-    hot_part = big.join(hk, key, "left_semi").join(hot_dim, key, how)
-    cold_part = big.join(hk, key, "left_anti").join(dim, key, how)
-    return cold_part.unionByName(hot_part)
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    salted_big = big.join(hk, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_dim = dim.join(hk, key, "left").withColumn("_salt", F.explode(spread)).drop("_hot")
+    return salted_big.join(salted_dim, [key, "_salt"], how).drop("_salt")

@@ -36,6 +36,7 @@ def listening_facts(
     by: Sequence[str] = ("user_id",),
     hot_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     session_hot_rows: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """The central play fact, one row per deduplicated play.
 
@@ -43,10 +44,16 @@ def listening_facts(
     columns, and the track's current feature row by a left join on
     ``track_id``. ``duration_ms`` is the feature duration, NULL for tracks
     without features. No self-join: session and calendar columns are computed
-    on the play rows themselves. Hot tracks are split off the shuffle join
+    on the play rows themselves. Hot tracks are salted in the feature join
     (``lookup_join``), counted on a one-column scan of the raw log.
+
+    The deduplicated plays are read by several branches (session buckets,
+    their summary, the feature join); with ``materialize`` they are written
+    once to the checkpoint folder instead of being deduplicated per branch.
     """
     plays = dedup_plays(raw_plays, by)
+    if materialize:
+        plays = plays.checkpoint()
     kw = {} if session_hot_rows is None else {"hot_rows": session_hot_rows}
     sess = sessionize(plays.drop("duration_ms"), by=by, **kw)
     feats = latest_track_features(raw_features).drop("fetched_at")

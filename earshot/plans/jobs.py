@@ -35,8 +35,10 @@ def _plays(spark: SparkSession, root: str) -> DataFrame:
     return staging.dedup_plays(_raw(spark, root, "listen_events"))
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return facts_ops.listening_facts(_raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"))
+def _facts(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """The play fact; ``materialize`` writes it once for plans that read it in several branches."""
+    fact = facts_ops.listening_facts(_raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"))
+    return fact.checkpoint() if materialize else fact
 
 
 # Staging and facts
@@ -98,7 +100,7 @@ def daily_summary_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_trends(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    facts = _facts(spark, root)
+    facts = _facts(spark, root, materialize=True)
     artists = facts_ops.artist_dim(facts, now, _raw(spark, root, "artist_catalog"))
     return marts.genre_trends(facts, artists)
 
@@ -151,7 +153,7 @@ def listening_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heatmap_grid(spark: SparkSession, root: str) -> DataFrame:
-    return insights.heatmap_grid(listening_heatmap(spark, root))
+    return insights.heatmap_grid(insights.listening_heatmap(_facts(spark, root)).checkpoint())
 
 
 def peak_quiet_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -191,7 +193,7 @@ def play_moods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mood_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return mood.mood_transition_matrix(play_moods(spark, root))
+    return mood.mood_transition_matrix(mood.play_moods(_facts(spark, root)).checkpoint())
 
 
 def mood_map(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +302,7 @@ def replay_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, root: str) -> DataFrame:
-    return ml_features.forecast_features(daily_summary(spark, root))
+    return ml_features.forecast_features(daily_summary(spark, root).checkpoint())
 
 
 def listener_replay_rate(spark: SparkSession, root: str) -> DataFrame:
