@@ -94,33 +94,99 @@ def cluster_features(tracks: DataFrame) -> DataFrame:
     return complete_rows(tracks, cols).select("track_id", *cols)
 
 
+MICROS_PER_HOUR = 3_600_000_000
+
+
+def _history_and_next(rows: DataFrame, key: Sequence[str], row_key: Sequence[str], back_hours: int,
+                      prefix: str) -> DataFrame:
+    """Per row: same-key plays in [t - back_hours, t) and the same key's next play time.
+
+    Nothing is windowed over a whole key. With ``b`` the UTC hour bucket:
+
+    * plays earlier in the row's own bucket come from a window over (key, b);
+    * plays in the ``back_hours - 1`` whole buckets before it come from a
+      window over the per-(key, bucket) counts, at most one row per hour;
+    * plays in the boundary bucket ``b - back_hours`` at or after
+      ``t - back_hours`` come from one window over (key, boundary bucket) that
+      holds that bucket's plays together with the rows looking back to it.
+
+    The next play is the next one in the row's bucket, else the first play of
+    the key's next non-empty bucket.
+    """
+    t = F.col("_t")
+    span = back_hours * MICROS_PER_HOUR
+    ids = list(dict.fromkeys([*row_key, *key]))
+    extra = [c for c in row_key if c not in key]
+    b = rows.withColumn("_b", F.floor(t / MICROS_PER_HOUR))
+    wb = Window.partitionBy(*key, "_b").orderBy("_t")
+    own = b.select(
+        *ids, "_b", "_t",
+        F.count(F.lit(1)).over(wb.rangeBetween(Window.unboundedPreceding, -1)).alias("_own"),
+        F.min("_t").over(wb.rangeBetween(1, Window.unboundedFollowing)).alias("_next_in"),
+    )
+    per_bucket = b.groupBy(*key, "_b").agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"))
+    wk = Window.partitionBy(*key).orderBy("_b")
+    buckets = per_bucket.select(
+        *key, "_b",
+        F.coalesce(F.sum("_n").over(wk.rangeBetween(-(back_hours - 1), -1)), F.lit(0)).alias("_whole"),
+        F.lead("_first").over(wk).alias("_next_bucket_first"),
+    )
+    points = b.select(*key, F.col("_b").alias("_bb"), F.col("_t").alias("_x"), F.lit(1).alias("_pt"))
+    looks = b.select(*key, (F.col("_b") - back_hours).alias("_bb"), (t - span).alias("_x"), F.lit(0).alias("_pt"), *extra)
+    both = points.unionByName(looks, allowMissingColumns=True)
+    wbb = Window.partitionBy(*key, "_bb")
+    edge = both.select(
+        "*",
+        F.sum("_pt").over(wbb.orderBy("_x", "_pt").rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.sum("_pt").over(wbb).alias("_all"),
+    ).filter(F.col("_pt") == 0).select(
+        *row_key, (F.col("_all") - F.coalesce(F.col("_before"), F.lit(0))).alias("_edge")
+    )
+    out = own.join(buckets, [*key, "_b"], "left").join(edge, list(row_key), "left")
+    return out.select(
+        *row_key,
+        (F.col("_own") + F.coalesce(F.col("_whole"), F.lit(0)) + F.coalesce(F.col("_edge"), F.lit(0)))
+        .cast("bigint").alias(f"{prefix}_count"),
+        F.coalesce(F.col("_next_in"), F.col("_next_bucket_first")).alias(f"{prefix}_next"),
+    )
+
+
 def replay_features(
     facts: DataFrame, start=None, end=None, horizon_days: int = 7, by: Sequence[str] = ("user_id",)
 ) -> DataFrame:
     """Per play: the 17 classifier features and whether the track is replayed within the horizon.
 
     History counts look strictly backwards over [t - 30 days, t) and the label
-    strictly forwards over (t, t + horizon]; both are RANGE windows on epoch
-    microseconds per (listener, artist) and (listener, track).
+    strictly forwards over (t, t + horizon], per (listener, artist) and
+    (listener, track). They are assembled from hour buckets
+    (``_history_and_next``), so a listener who plays one track or one artist
+    for a third of all rows still spreads over many tasks.
     """
-    t = F.unix_micros("played_at")
-    f = facts.withColumn("_t", t)
-    by_artist = Window.partitionBy(*by, "artist_id").orderBy("_t")
-    by_track = Window.partitionBy(*by, "track_id").orderBy("_t")
-    back = (-30 * MICROS_PER_DAY, -1)
+    row_key = [*by, "track_id", "played_at"]
+    f = facts.withColumn("_t", F.unix_micros("played_at"))
+    back = 30 * 24
+    tracks = _history_and_next(f.select(*row_key, "_t"), [*by, "track_id"], row_key, back, "_trk")
+    artists = _history_and_next(
+        f.filter(F.col("artist_id").isNotNull()).select(*row_key, "artist_id", "_t"), [*by, "artist_id"], row_key,
+        back, "_art",
+    )
     d = utc_date("played_at")
-    out = f.withColumns(
-        {
-            "artist_play_count_30d": F.when(
-                F.col("artist_id").isNotNull(), F.count(F.lit(1)).over(by_artist.rangeBetween(*back))
-            ).otherwise(F.lit(0)).cast("bigint"),
-            "track_play_count_30d": F.count(F.lit(1)).over(by_track.rangeBetween(*back)).cast("bigint"),
-            "target_replayed": F.count(F.lit(1)).over(by_track.rangeBetween(1, horizon_days * MICROS_PER_DAY)) > 0,
-            "hour_of_day": utc_hour("played_at"),
-            "day_of_week": monday_weekday(d),
-            "session_position": F.col("session_track_number"),
-        }
-    ).withColumn("is_weekend", F.col("day_of_week") >= 5)
+    out = (
+        f.join(tracks, row_key, "left").join(artists.drop("_art_next"), row_key, "left")
+        .withColumns(
+            {
+                "artist_play_count_30d": F.coalesce(F.col("_art_count"), F.lit(0)).cast("bigint"),
+                "track_play_count_30d": F.col("_trk_count"),
+                "target_replayed": F.coalesce(
+                    F.col("_trk_next") - F.col("_t") <= horizon_days * MICROS_PER_DAY, F.lit(False)
+                ),
+                "hour_of_day": utc_hour("played_at"),
+                "day_of_week": monday_weekday(d),
+                "session_position": F.col("session_track_number"),
+            }
+        )
+        .withColumn("is_weekend", F.col("day_of_week") >= 5)
+    )
     if start is not None:
         out = out.filter(d >= F.lit(start).cast("date"))
     if end is not None:

@@ -181,3 +181,35 @@ def test_heatmap_grid_is_dense(mk):
     assert len(grid) == 7 and grid[0].h05 == 1.0 and grid[1].h05 == 0.0
     pq = insights.peak_quiet_hours(insights.listening_heatmap(f)).first()
     assert pq.peak_hour == pq.quiet_hour == 5
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    from earshot.functions.joins import lookup_join
+
+    big = spark.createDataFrame([(i, "hot" if i % 3 else f"k{i % 7}") for i in range(200)] + [(999, None)],
+                                "id bigint, key string")
+    dim = spark.createDataFrame([("hot", 1.0), ("k0", 2.0), ("k3", 3.0)], "key string, v double")
+    plain = big.join(dim, "key", "left")
+    for how in ("left", "inner"):
+        salted = lookup_join(big, dim, "key", how, hot_rows=10, salts=8)
+        expect = big.join(dim, "key", how)
+        assert salted.exceptAll(expect).count() == 0 and expect.exceptAll(salted).count() == 0
+    assert plain.count() == 201
+
+
+def test_replay_window_edges(mk):
+    from earshot.ml.features import replay_features
+
+    plays, feats = mk
+    raw = plays([play(1, "t1", "2024-01-01 10:00:00"), play(1, "t1", "2024-01-31 10:00:00"),
+                 play(1, "t1", "2024-02-07 10:00:00"), play(1, "t2", "2024-02-07 10:00:00.000001"),
+                 play(1, "t1", "2024-03-20 10:00:00")])
+    f = facts.listening_facts(raw, feats([feature("t1"), feature("t2")]))
+    rows = {(r.track_id, r.played_at): r for r in replay_features(f).collect()}
+    jan31 = rows[("t1", ts("2024-01-31 10:00:00"))]
+    feb7 = rows[("t1", ts("2024-02-07 10:00:00"))]
+    # A play exactly 30 days earlier counts; the window is [t - 30 days, t).
+    assert jan31.track_play_count_30d == 1 and jan31.target_replayed
+    assert feb7.track_play_count_30d == 1 and not feb7.target_replayed
+    assert rows[("t2", ts("2024-02-07 10:00:00.000001"))].artist_play_count_30d == 2
+    assert rows[("t1", ts("2024-03-20 10:00:00"))].track_play_count_30d == 0
