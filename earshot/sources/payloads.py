@@ -208,3 +208,90 @@ def now_playing(snapshots: DataFrame, by: Sequence[str] = ("user_id",)) -> DataF
         F.max_by(F.struct("captured_at", "payload"), F.struct("captured_at", "payload")).alias("_s")
     ).select(*by, "_s.captured_at", "_s.payload")
     return playback_state(latest, by)
+
+
+def _json_feature(c: str) -> str:
+    typ = "BIGINT" if c in _LONG_FEATURES else "DOUBLE"
+    d = FEATURE_DEFAULTS[c]
+    return f"coalesce(CAST(json_extract(el, '$.{c}') AS {typ}), {d}) AS {c}"
+
+
+FLATTEN_AUDIO_FEATURES_SQL = f"""
+WITH p AS (SELECT fetched_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS j
+           FROM catalog_payloads WHERE kind = 'audio_features'),
+e AS (
+  SELECT fetched_at, unnest(CASE WHEN json_type(j, '$.audio_features') = 'ARRAY'
+                                 THEN CAST(json_extract(j, '$.audio_features') AS JSON[]) ELSE [j] END) AS el
+  FROM p WHERE j IS NOT NULL
+)
+SELECT json_extract_string(el, '$.id') AS track_id, {", ".join(_json_feature(c) for c in FEATURE_COLUMNS)}, fetched_at
+FROM e WHERE json_type(el) = 'OBJECT' AND json_extract_string(el, '$.id') IS NOT NULL
+"""
+
+FLATTEN_ARTISTS_SQL = """
+WITH p AS (SELECT fetched_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS j
+           FROM catalog_payloads WHERE kind = 'artist')
+SELECT json_extract_string(j, '$.id') AS id, coalesce(json_extract_string(j, '$.name'), '') AS name,
+       coalesce(CAST(json_extract(j, '$.genres') AS VARCHAR[]), []) AS genres,
+       coalesce(CAST(json_extract(j, '$.popularity') AS BIGINT), 0) AS popularity,
+       coalesce(CAST(json_extract(j, '$.followers.total') AS BIGINT), 0) AS followers_total, fetched_at
+FROM p WHERE json_type(j) = 'OBJECT' AND json_extract_string(j, '$.id') IS NOT NULL
+"""
+
+FLATTEN_TRACKS_SQL = """
+WITH p AS (SELECT fetched_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS j
+           FROM catalog_payloads WHERE kind = 'track')
+SELECT json_extract_string(j, '$.id') AS id, coalesce(json_extract_string(j, '$.name'), '') AS name,
+       coalesce(list_transform(CAST(json_extract(j, '$.artists') AS JSON[]),
+                lambda a: {'id': coalesce(json_extract_string(a, '$.id'), ''), 'name': coalesce(json_extract_string(a, '$.name'), ''),
+                      'href': coalesce(json_extract_string(a, '$.href'), '')}), []) AS artists,
+       coalesce(CAST(json_extract(j, '$.duration_ms') AS BIGINT), 0) AS duration_ms,
+       coalesce(CAST(json_extract(j, '$.popularity') AS BIGINT), 0) AS popularity,
+       coalesce(json_extract_string(j, '$.album.name'), '') AS album_name,
+       coalesce(json_extract_string(j, '$.album.release_date'), '') AS album_release_date, fetched_at
+FROM p WHERE json_type(j) = 'OBJECT' AND json_extract_string(j, '$.id') IS NOT NULL
+"""
+
+NOW_PLAYING_SQL = """
+WITH l AS (SELECT user_id, max(captured_at) AS captured_at, arg_max(payload, (captured_at, payload)) AS payload
+           FROM playback_snapshots GROUP BY 1),
+p AS (SELECT user_id, captured_at, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM l),
+v AS (SELECT *, coalesce(CAST(json_extract(j, '$.progress_ms') AS BIGINT), 0) AS pm,
+             coalesce(CAST(json_extract(j, '$.item.duration_ms') AS BIGINT), 0) AS dm FROM p)
+SELECT user_id, captured_at, json_extract_string(j, '$.item.id') AS track_id,
+       json_extract_string(j, '$.item.name') AS track_name,
+       coalesce(array_to_string(list_transform(CAST(json_extract(j, '$.item.artists') AS JSON[]),
+                                               lambda a: json_extract_string(a, '$.name')), ', '), '') AS artist_names,
+       json_extract_string(j, '$.item.album.name') AS album_name,
+       json_extract_string(j, '$.item.album.images[0].url') AS image_url,
+       coalesce(CAST(json_extract(j, '$.is_playing') AS BOOLEAN), false) AS is_playing,
+       pm AS progress_ms, dm AS duration_ms, pm / greatest(dm, 1) AS progress
+FROM v WHERE json_type(j, '$.item') = 'OBJECT'
+"""
+
+RECENT_PLAY_ROWS_SQL = """
+WITH p AS (SELECT user_id, CASE WHEN json_valid(payload) THEN payload::JSON END AS j FROM recent_payloads),
+i AS (SELECT user_id, unnest(TRY_CAST(json_extract(j, '$.items') AS JSON[])) AS it
+      FROM p WHERE json_type(j, '$.items') = 'ARRAY'),
+v AS (
+  SELECT user_id, it, TRY_CAST(json_extract_string(it, '$.played_at') AS TIMESTAMPTZ) AS played_at,
+         coalesce(list_transform(TRY_CAST(json_extract(it, '$.track.artists') AS JSON[]),
+                                 lambda a: coalesce(json_extract_string(a, '$.id'), '')), []) AS artist_ids,
+         coalesce(list_transform(TRY_CAST(json_extract(it, '$.track.artists') AS JSON[]),
+                                 lambda a: coalesce(json_extract_string(a, '$.name'), '')), []) AS artist_names
+  FROM i
+  WHERE json_type(it) = 'OBJECT' AND json_type(it, '$.played_at') = 'VARCHAR'
+    AND json_extract_string(it, '$.played_at') <> '' AND json_type(it, '$.track') = 'OBJECT'
+    AND coalesce(json_type(it, '$.track.id'), '') <> 'NULL'
+)
+SELECT user_id, coalesce(json_extract_string(it, '$.track.id'), '') AS track_id,
+       coalesce(json_extract_string(it, '$.track.name'), '') AS track_name,
+       coalesce(artist_ids[1], '') AS artist_id, coalesce(artist_names[1], '') AS artist_name,
+       artist_ids, artist_names,
+       coalesce(json_extract_string(it, '$.track.album.name'), '') AS album_name,
+       coalesce(json_extract_string(it, '$.track.album.id'), '') AS album_id,
+       played_at, json_extract_string(it, '$.context.uri') AS context,
+       coalesce(TRY_CAST(json_extract(it, '$.track.duration_ms') AS BIGINT), 0) AS duration_ms,
+       TIMESTAMPTZ '2025-07-01 00:00:00+00' AS loaded_at
+FROM v WHERE played_at IS NOT NULL
+"""

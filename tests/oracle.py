@@ -41,6 +41,8 @@ def _norm_value(v):
         return tuple(_norm_value(x) for x in v.tolist())
     if isinstance(v, np.generic):
         return _norm_value(v.item())
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
