@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import AUDIO12, CLUSTER11, monday_weekday, nan_to_null, utc_date, utc_hour
 from earshot.functions.joins import DEFAULT_HOT_KEY_ROWS, lookup_join
-from earshot.operators.facts import LISTENING_FACTS_SQL
+from earshot.operators.facts import LISTENING_FACTS_SQL, TRACK_DIM_SQL
 from earshot.operators.marts import DAILY_SUMMARY_SQL
 from earshot.operators.staging import LATEST_TRACK_FEATURES_SQL, top_k
 
@@ -295,3 +295,10 @@ def recent_catalog_plays(
     """Each listener's ``limit`` newest plays of tracks in the catalogue."""
     known = plays.select(*by, "track_id", "played_at").join(catalog.select("track_id"), "track_id", "left_semi")
     return top_k(known, by, [F.col("played_at").desc(), F.col("track_id").asc()], limit, "_k").drop("_k")
+
+
+CLUSTER_FEATURES_SQL = f"""
+WITH td AS ({TRACK_DIM_SQL})
+SELECT track_id, {", ".join(AUDIO12)}, duration_ms FROM td
+WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in (*AUDIO12, "duration_ms"))}
+"""

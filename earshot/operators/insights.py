@@ -291,3 +291,10 @@ def write_leaderboard_csv(rows: DataFrame, path: str) -> None:
 
 def read_leaderboard_csv(spark, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).option("header", True).csv(path)
+
+
+EXPORT_LEADERBOARD_CSV_SQL = f"""
+WITH t AS ({TOP_ARTISTS_SQL})
+SELECT user_id, rank AS "Rank", artist_name AS "Artist", listen_count AS "Plays", round(minutes_listened, 1) AS "Minutes"
+FROM t
+"""

@@ -125,3 +125,17 @@ def mood_map(
         *[F.coalesce(F.col(c), F.lit(d)).alias(c) for c, d in MOOD_MAP_DEFAULTS.items()],
         F.coalesce(F.col("cluster_id"), F.lit(0).cast("bigint")).alias("cluster_id"),
     )
+
+
+MOOD_MAP_SQL = f"""
+WITH {FACTS_CTE},
+n AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY played_at DESC, track_id) AS rn
+      FROM facts WHERE track_name IS NOT NULL),
+r AS (SELECT run_id FROM cluster_runs ORDER BY trained_at DESC, run_id DESC LIMIT 1),
+l AS (SELECT DISTINCT track_id, cluster_id FROM cluster_runs WHERE run_id = (SELECT run_id FROM r))
+SELECT n.user_id, n.track_id, n.played_at, n.track_name, n.artist_name,
+       coalesce(valence, 0.6) AS valence, coalesce(energy, 0.7) AS energy,
+       coalesce(danceability, 0.65) AS danceability, coalesce(tempo, 120.0) AS tempo,
+       coalesce(l.cluster_id, 0) AS cluster_id
+FROM n LEFT JOIN l USING (track_id) WHERE rn <= 100
+"""

@@ -13,6 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.facts import LISTENING_FACTS_SQL, TRACK_DIM_SQL
+from earshot.operators.marts import DAILY_SUMMARY_SQL
+
 
 def check_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Rows with a NULL in any of ``cols``."""
@@ -194,3 +197,35 @@ SELECT to_timestamp(floor(epoch(started_at) / 60) * 60) AS window_start,
        count(*) AS failed_runs, count(DISTINCT user_id) AS listeners
 FROM ingest_runs WHERE status = 'failed' GROUP BY 1, 2
 """
+
+
+def _quality_sql() -> str:
+    checks = [
+        ("plays_not_null", "SELECT count(*) FROM listen_events WHERE track_id IS NULL OR track_name IS NULL "
+                           "OR played_at IS NULL OR loaded_at IS NULL"),
+        ("facts_track_id_not_null", "SELECT count(*) FROM facts WHERE track_id IS NULL"),
+        ("track_dim_unique", "SELECT count(*) FROM td WHERE track_id IN "
+                             "(SELECT track_id FROM td GROUP BY 1 HAVING count(*) > 1)"),
+        ("cluster_runs_unique", "SELECT count(*) FROM cluster_runs c JOIN (SELECT track_id, run_id FROM cluster_runs "
+                                "WHERE track_id IS NOT NULL AND run_id IS NOT NULL GROUP BY 1, 2 HAVING count(*) > 1) d "
+                                "USING (track_id, run_id)"),
+        ("plays_have_features", "SELECT count(*) FROM facts WHERE track_id IS NOT NULL AND track_id NOT IN "
+                                "(SELECT track_id FROM track_audio WHERE track_id IS NOT NULL)"),
+        ("model_type_accepted", "SELECT count(*) FROM metric_runs WHERE model_type IS NOT NULL "
+                                "AND model_type NOT IN ('cluster', 'predict', 'forecast')"),
+        ("daily_minutes_non_negative", "SELECT count(*) FROM daily WHERE minutes_listened < 0"),
+        ("daily_minutes_range", "SELECT count(*) FROM daily WHERE minutes_listened < 0 "
+                                f"OR minutes_listened > {DAILY_MINUTES_BOUND}"),
+        ("plays_not_future", "SELECT count(*) FROM facts WHERE played_at > TIMESTAMPTZ '2025-07-01 00:00:00+00'"),
+    ]
+    body = "\nUNION ALL\n".join(f"SELECT '{n}' AS check_name, ({q}) AS violations" for n, q in checks)
+    return f"""
+WITH facts AS ({LISTENING_FACTS_SQL}), td AS ({TRACK_DIM_SQL}), daily AS ({DAILY_SUMMARY_SQL}),
+c AS ({body})
+SELECT check_name, CAST(violations AS BIGINT) AS violations,
+       CASE WHEN violations = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM c
+"""
+
+
+RUN_QUALITY_CHECKS_SQL = _quality_sql()

@@ -21,8 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import FEATURE_COLUMNS, asc_nulls_last, utc_date
-from earshot.operators.staging import FEATURE_ROW_COLUMNS, tracks_missing_features
-from earshot.sources.payloads import flatten_audio_features, payload_status, recent_play_rows
+from earshot.operators.staging import FEATURE_ROW_COLUMNS, TRACKS_MISSING_FEATURES_SQL, tracks_missing_features
+from earshot.sources.payloads import (
+    FLATTEN_AUDIO_FEATURES_SQL,
+    flatten_audio_features,
+    payload_status,
+    recent_play_rows,
+)
 
 
 def enrich_missing_features(plays: DataFrame, known_features: DataFrame, catalog_payloads: DataFrame) -> DataFrame:
@@ -112,3 +117,13 @@ def _with_capture(payloads: DataFrame, now, by: Sequence[str]) -> DataFrame:
     """Flattened rows that keep the capture time of their payload, for per-payload audit counts."""
     tagged = payloads.select(*by, "payload", F.col("captured_at").alias("_captured_at"))
     return recent_play_rows(tagged, now, [*by, "_captured_at"])
+
+
+ENRICH_MISSING_FEATURES_SQL = f"""
+WITH src AS ({FLATTEN_AUDIO_FEATURES_SQL}),
+missing AS ({TRACKS_MISSING_FEATURES_SQL}),
+r AS (SELECT src.*, row_number() OVER (PARTITION BY track_id ORDER BY fetched_at DESC NULLS LAST,
+        {", ".join(f"{c} ASC NULLS LAST" for c in FEATURE_COLUMNS)}) AS rn
+      FROM src WHERE track_id IN (SELECT track_id FROM missing))
+SELECT {", ".join(FEATURE_ROW_COLUMNS)} FROM r WHERE rn = 1
+"""
