@@ -285,12 +285,23 @@ def leaderboard_csv_rows(top: DataFrame, by: Sequence[str] = ("user_id",), label
 
 
 def write_leaderboard_csv(rows: DataFrame, path: str) -> None:
-    """Writes the display rows as CSV with a header line (NULL minutes stay empty)."""
-    rows.write.mode("overwrite").option("header", True).csv(path)
+    """Writes the display rows as CSV with a header line (NULL minutes stay empty).
+
+    Names keep their leading and trailing spaces: the CSV writer would trim them by default.
+    """
+    (
+        rows.write.mode("overwrite").option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def read_leaderboard_csv(spark, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).option("header", True).csv(path)
+    return (
+        spark.read.schema(schema).option("header", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 EXPORT_LEADERBOARD_CSV_SQL = f"""
