@@ -154,3 +154,34 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     a = marts.daily_summary(facts_ops.listening_facts(plays, feats))
     b = marts.daily_summary(facts_ops.listening_facts(plays.repartition(7, "track_id"), feats.repartition(3)))
     assert same_rows(a, b)
+
+
+def test_approximate_uniques_within_tolerance(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    raw = read_table(spark, root, "listen_events").withColumn("listening_date", F.to_date("played_at"))
+    exact = raw.groupBy("listening_date").agg(
+        F.count_distinct("user_id").alias("l"), F.count_distinct("track_id").alias("t"), F.count_distinct("artist_id").alias("a")
+    )
+    got = jobs.approx_daily_uniques(spark, root).join(exact, "listening_date", "full").toPandas()
+    assert got.isna().sum().sum() == 0
+    for approx, ex in (("listeners", "l"), ("tracks", "t"), ("artists", "a")):
+        err = (got[approx] - got[ex]).abs()
+        assert ((err <= 0.05 * got[ex]) | ((got[ex] < 40) & (err <= 2))).all()
+
+
+def test_session_quantiles_are_actual_values_near_exact_ranks(spark, small):
+    import math
+
+    sessions = jobs.session_summary(spark, small).toPandas()
+    got = jobs.approx_session_quantiles(spark, small).toPandas().set_index("user_id")
+    for user, g in sessions.groupby("user_id"):
+        n = len(g)
+        row = got.loc[user]
+        assert row.sessions == n
+        for col, q, name in (("play_count", 0.5, "p50_plays"), ("play_count", 0.9, "p90_plays"),
+                             ("span_minutes", 0.5, "p50_span"), ("span_minutes", 0.9, "p90_span")):
+            values = sorted(g[col])
+            assert row[name] in values
+            exact_rank = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
+            assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
