@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import FEATURE_COLUMNS
 from earshot.functions.joins import DEFAULT_HOT_KEY_ROWS, lookup_join
+from earshot.session import materialize as materialize_table
 from earshot.operators.sessions import SESSION_COLUMNS, SESSIONIZE_SQL, sessionize
 from earshot.operators.staging import (
     DEDUP_PLAYS_SQL,
@@ -49,11 +50,12 @@ def listening_facts(
 
     The deduplicated plays are read by several branches (session buckets,
     their summary, the feature join); with ``materialize`` they are written
-    once to the checkpoint folder instead of being deduplicated per branch.
+    once as Parquet to the shared folder instead of being deduplicated per
+    branch, and each branch reads only the columns it needs.
     """
     plays = dedup_plays(raw_plays, by)
     if materialize:
-        plays = plays.checkpoint()
+        plays = materialize_table(plays, "staged-plays")
     kw = {} if session_hot_rows is None else {"hot_rows": session_hot_rows}
     sess = sessionize(plays.drop("duration_ms"), by=by, **kw)
     feats = latest_track_features(raw_features).drop("fetched_at")

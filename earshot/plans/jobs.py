@@ -18,6 +18,7 @@ from earshot.operators import facts as facts_ops
 from earshot.operators import insights, marts, mood, quality, sessions, staging
 from earshot.plans import ingest, refresh, training
 from earshot.session import apply_settings, work_dir
+from earshot.session import materialize as materialize_table
 from earshot.sources import history, payloads
 from earshot.sources.tables import read_table
 
@@ -38,7 +39,7 @@ def _plays(spark: SparkSession, root: str) -> DataFrame:
 def _facts(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
     """The play fact; ``materialize`` writes it once for plans that read it in several branches."""
     fact = facts_ops.listening_facts(_raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"))
-    return fact.checkpoint() if materialize else fact
+    return materialize_table(fact, "facts") if materialize else fact
 
 
 # Staging and facts
@@ -153,7 +154,7 @@ def listening_heatmap(spark: SparkSession, root: str) -> DataFrame:
 
 
 def heatmap_grid(spark: SparkSession, root: str) -> DataFrame:
-    return insights.heatmap_grid(insights.listening_heatmap(_facts(spark, root)).checkpoint())
+    return insights.heatmap_grid(materialize_table(insights.listening_heatmap(_facts(spark, root)), "heatmap"))
 
 
 def peak_quiet_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +194,7 @@ def play_moods(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mood_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return mood.mood_transition_matrix(mood.play_moods(_facts(spark, root)).checkpoint())
+    return mood.mood_transition_matrix(materialize_table(mood.play_moods(_facts(spark, root)), "moods"))
 
 
 def mood_map(spark: SparkSession, root: str) -> DataFrame:
@@ -302,7 +303,7 @@ def replay_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_features(spark: SparkSession, root: str) -> DataFrame:
-    return ml_features.forecast_features(daily_summary(spark, root).checkpoint())
+    return ml_features.forecast_features(materialize_table(daily_summary(spark, root), "daily"))
 
 
 def listener_replay_rate(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC calendar semantics and adaptive execution
 # (partition coalescing and skew-join splitting at run time).
@@ -47,3 +47,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one run of a job."""
     return f"{checkpoint_root(spark)}/earshot-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once as Parquet under the shared folder and reads it back.
+
+    Unlike ``DataFrame.checkpoint`` the result is columnar, so later readers
+    prune columns and push filters into the scan; lineage stops at the files.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
