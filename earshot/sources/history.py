@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.operators.staging import PLAY_COLUMNS, dedup_plays
+from earshot.operators.staging import DEDUP_PLAYS_SQL, PLAY_COLUMNS, dedup_plays
 from earshot.sources.payloads import is_object, is_string, parse_utc_timestamp, vget, vsub
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -203,3 +203,38 @@ def stage_extended_history(export: DataFrame, now, by: Sequence[str] = ("user_id
 def merge_histories(polled: DataFrame, exported: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Union of the polled log and staged exports, deduplicated as the play log is."""
     return dedup_plays(polled.select(*PLAY_COLUMNS).unionByName(exported.select(*PLAY_COLUMNS)), by)
+
+
+def _extended_history_sql() -> str:
+    ms = "json_extract(el, '$.ms_played')"
+    whole = (
+        f"((json_type({ms}) IN ('BIGINT', 'UBIGINT') AND CAST({ms} AS HUGEINT) >= 0)"
+        f" OR (json_type({ms}) = 'DOUBLE' AND CAST({ms} AS DOUBLE) >= 0 AND CAST({ms} AS DOUBLE) = floor(CAST({ms} AS DOUBLE)))"
+        f" OR (json_type({ms}) = 'VARCHAR' AND regexp_full_match(json_extract_string(el, '$.ms_played'), '[0-9]+')))"
+    )
+    name = "json_type(el, '$.{f}') = 'VARCHAR' AND json_extract_string(el, '$.{f}') <> ''"
+    staged = f"""
+SELECT user_id, regexp_replace(json_extract_string(el, '$.spotify_track_uri'), '^spotify:track:', '') AS track_id,
+       json_extract_string(el, '$.master_metadata_track_name') AS track_name, CAST(NULL AS VARCHAR) AS artist_id,
+       json_extract_string(el, '$.master_metadata_album_artist_name') AS artist_name,
+       CAST([] AS VARCHAR[]) AS artist_ids, [json_extract_string(el, '$.master_metadata_album_artist_name')] AS artist_names,
+       json_extract_string(el, '$.master_metadata_album_album_name') AS album_name, CAST(NULL AS VARCHAR) AS album_id,
+       TRY_CAST(json_extract_string(el, '$.ts') AS TIMESTAMPTZ) AS played_at,
+       json_extract_string(el, '$.reason_start') AS context,
+       CASE WHEN json_type({ms}) = 'VARCHAR' THEN CAST(json_extract_string(el, '$.ms_played') AS BIGINT)
+            ELSE CAST(trunc(CAST({ms} AS DOUBLE)) AS BIGINT) END AS duration_ms,
+       TIMESTAMPTZ '2025-07-01 00:00:00+00' AS loaded_at
+FROM (SELECT user_id, unnest(CAST(j AS JSON[])) AS el
+      FROM (SELECT user_id, CASE WHEN json_valid(content) THEN content::JSON END AS j FROM history_files)
+      WHERE json_type(j) = 'ARRAY')
+WHERE json_type(el) = 'OBJECT' AND json_type(el, '$.ts') = 'VARCHAR'
+  AND TRY_CAST(json_extract_string(el, '$.ts') AS TIMESTAMPTZ) IS NOT NULL AND {whole}
+  AND {name.format(f="master_metadata_track_name")} AND {name.format(f="master_metadata_album_artist_name")}
+"""
+    merged = DEDUP_PLAYS_SQL.replace(
+        "FROM listen_events", f"FROM (SELECT * FROM listen_events UNION ALL BY NAME {staged})"
+    )
+    return merged
+
+
+LOAD_EXTENDED_HISTORY_SQL = _extended_history_sql()
