@@ -238,3 +238,56 @@ WHERE json_type(el) = 'OBJECT' AND json_type(el, '$.ts') = 'VARCHAR'
 
 
 LOAD_EXTENDED_HISTORY_SQL = _extended_history_sql()
+
+
+def _bulk_history_sql() -> str:
+    def field(f: str) -> str:
+        return f"json_extract(el, '$.{f}')"
+
+    def nonempty(f: str) -> str:
+        v = field(f)
+        return (
+            f"(CASE WHEN json_type({v}) IS NULL OR json_type({v}) = 'NULL' THEN NULL "
+            f"WHEN json_type({v}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND CAST({v} AS DOUBLE) = 0 THEN NULL "
+            f"WHEN json_extract_string(el, '$.{f}') = '' THEN NULL ELSE json_extract_string(el, '$.{f}') END)"
+        )
+
+    def first(fields, default: str) -> str:
+        return "coalesce(" + ", ".join(nonempty(f) for f in fields) + f", {default})"
+
+    def millis(f: str) -> str:
+        v = field(f)
+        return (
+            f"(CASE WHEN json_type({v}) IN ('BIGINT', 'UBIGINT') THEN CAST({v} AS BIGINT) "
+            f"WHEN json_type({v}) = 'DOUBLE' THEN CAST(trunc(CAST({v} AS DOUBLE)) AS BIGINT) "
+            f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match(json_extract_string(el, '$.{f}'), '[0-9]+') "
+            f"THEN CAST(json_extract_string(el, '$.{f}') AS BIGINT) ELSE 0 END)"
+        )
+
+    uri = nonempty("spotify_track_uri")
+    return f"""
+SELECT user_id,
+       coalesce(CASE WHEN {uri} IS NOT NULL THEN string_split({uri}, ':')[-1] END, {nonempty("track_id")}, 'unknown_track') AS track_id,
+       {first(["trackName", "track_name", "master_metadata_track_name"], "'Unknown Track'")} AS track_name,
+       {first(["artistName", "artist_name", "master_metadata_album_artist_name"], "'Unknown Artist'")} AS artist_name,
+       CASE WHEN json_type({field("artist_ids")}) = 'ARRAY' THEN CAST({field("artist_ids")} AS VARCHAR[])
+            ELSE CAST([] AS VARCHAR[]) END AS artist_ids,
+       {first(["albumName", "album_name", "master_metadata_album_album_name"], "''")} AS album_name,
+       {nonempty("album_id")} AS album_id,
+       coalesce(TRY_CAST({nonempty("ts")} AS TIMESTAMPTZ), TRY_CAST({nonempty("played_at")} AS TIMESTAMPTZ),
+                TIMESTAMPTZ '2025-07-01 00:00:00+00') AS played_at,
+       {nonempty("context")} AS context,
+       CASE WHEN {nonempty("msPlayed")} IS NOT NULL THEN {millis("msPlayed")}
+            WHEN {nonempty("ms_played")} IS NOT NULL THEN {millis("ms_played")} ELSE 0 END AS duration_ms,
+       TIMESTAMPTZ '2025-07-01 00:00:00+00' AS loaded_at
+FROM (
+  SELECT user_id, unnest(CASE WHEN json_type(j) = 'ARRAY' THEN CAST(j AS JSON[])
+                              ELSE CAST(json_extract(j, '$.items') AS JSON[]) END) AS el
+  FROM (SELECT user_id, CASE WHEN json_valid(content) THEN content::JSON END AS j FROM history_files)
+  WHERE json_type(j) = 'ARRAY' OR json_type(j, '$.items') = 'ARRAY'
+)
+WHERE json_type(el) = 'OBJECT'
+"""
+
+
+BULK_LOAD_HISTORY_SQL = _bulk_history_sql()
