@@ -12,7 +12,7 @@ from earshot.functions.columns import AUDIO12, CLUSTER11, monday_weekday, nan_to
 from earshot.functions.joins import DEFAULT_HOT_KEY_ROWS, lookup_join
 from earshot.operators.facts import LISTENING_FACTS_SQL, TRACK_DIM_SQL
 from earshot.operators.marts import DAILY_SUMMARY_SQL
-from earshot.operators.staging import LATEST_TRACK_FEATURES_SQL, top_k
+from earshot.operators.staging import DEDUP_PLAYS_SQL, LATEST_TRACK_FEATURES_SQL, top_k
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -302,3 +302,22 @@ WITH td AS ({TRACK_DIM_SQL})
 SELECT track_id, {", ".join(AUDIO12)}, duration_ms FROM td
 WHERE {" AND ".join(f"{c} IS NOT NULL AND NOT isnan(CAST({c} AS DOUBLE))" for c in (*AUDIO12, "duration_ms"))}
 """
+
+
+def _taste_sql() -> str:
+    cols = AUDIO12
+    clean = ", ".join(f"coalesce(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END, 0.0) AS {c}" for c in cols)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in cols)
+    z = ", ".join(f"({c} - m_{c}) / CASE WHEN coalesce(s_{c}, 0) = 0 THEN 1.0 ELSE s_{c} END AS {c}" for c in cols)
+    return f"""
+WITH f AS ({LATEST_TRACK_FEATURES_SQL}),
+c AS (SELECT track_id, {clean} FROM f),
+s AS (SELECT {stats} FROM c),
+z AS (SELECT track_id, {z} FROM c, s),
+d AS ({DEDUP_PLAYS_SQL})
+SELECT d.user_id, count(*) AS plays, {", ".join(f"avg(z.{c}) AS {c}" for c in cols)}
+FROM d JOIN z USING (track_id) GROUP BY 1
+"""
+
+
+LISTENER_TASTE_PROFILES_SQL = _taste_sql()
