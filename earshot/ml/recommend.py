@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from earshot.functions.columns import AUDIO12, CLUSTER11, latest_run_filter
 from earshot.ml.features import recent_catalog_plays
 from earshot.ml.neighbours import build_blocks, exact_nearest, exact_within
-from earshot.operators.staging import top_k
+from earshot.operators.facts import TRACK_DIM_SQL
+from earshot.operators.staging import DEDUP_PLAYS_SQL, LATEST_TRACK_FEATURES_SQL, top_k
 
 TRACK_URI_PREFIX = "spotify:track:"
 
@@ -155,3 +156,47 @@ def playlist_table(recommendations: DataFrame, today, by: Sequence[str] = ("user
         F.transform("_l", lambda x: x["uri"]).alias("track_uris"),
         F.size("_l").cast("bigint").alias("track_count"),
     )
+
+
+def _cosine_sql() -> str:
+    cols = AUDIO12
+    clean = ", ".join(f"coalesce(CASE WHEN isnan(CAST({c} AS DOUBLE)) THEN NULL ELSE CAST({c} AS DOUBLE) END, 0.0) AS {c}" for c in cols)
+    stats = ", ".join(f"avg({c}) AS m_{c}, stddev_pop({c}) AS s_{c}" for c in cols)
+    z = ", ".join(f"({c} - m_{c}) / CASE WHEN coalesce(s_{c}, 0) = 0 THEN 1.0 ELSE s_{c} END AS {c}" for c in cols)
+    dot = " + ".join(f"p.{c} * z.{c}" for c in cols)
+    pn = "sqrt(" + " + ".join(f"p.{c} * p.{c}" for c in cols) + ")"
+    cn = "sqrt(" + " + ".join(f"z.{c} * z.{c}" for c in cols) + ")"
+    return f"""
+WITH f AS ({LATEST_TRACK_FEATURES_SQL}),
+c AS (SELECT track_id, {clean} FROM f),
+s AS (SELECT {stats} FROM c),
+z AS (SELECT track_id, {z} FROM c, s),
+d AS ({DEDUP_PLAYS_SQL}),
+recent AS (SELECT * FROM (SELECT d.user_id, d.track_id,
+             row_number() OVER (PARTITION BY d.user_id ORDER BY d.played_at DESC, d.track_id) AS rn
+           FROM d JOIN z USING (track_id)) WHERE rn <= 100),
+p AS (SELECT r.user_id, {", ".join(f"avg(z.{c}) AS {c}" for c in cols)} FROM recent r JOIN z USING (track_id) GROUP BY 1),
+cand AS (
+  SELECT p.user_id, z.track_id,
+         CASE WHEN {pn} * {cn} > 0 THEN ({dot}) / ({pn} * {cn}) ELSE 0.0 END AS cos
+  FROM p, z
+  WHERE NOT EXISTS (SELECT 1 FROM recent r WHERE r.user_id = p.user_id AND r.track_id = z.track_id)
+),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY cos DESC, track_id) AS BIGINT) AS rank FROM cand),
+td AS ({TRACK_DIM_SQL})
+SELECT r.user_id, r.rank, r.track_id, coalesce(td.track_name, 'Unknown') AS track_name,
+       round(least(greatest(r.cos, 0.0), 1.0), 4) AS score
+FROM ranked r LEFT JOIN td USING (track_id) WHERE r.rank <= 10
+"""
+
+
+RECOMMEND_COSINE_SQL = _cosine_sql()
+
+PLAYLIST_TABLE_SQL = f"""
+WITH r AS ({RECOMMEND_COSINE_SQL})
+SELECT user_id, 'Recommended for you 2025-07-01' AS playlist_name,
+       list(CASE WHEN starts_with(track_id, 'spotify:track:') THEN track_id ELSE 'spotify:track:' || track_id END
+            ORDER BY rank) AS track_uris,
+       count(*) AS track_count
+FROM r GROUP BY 1
+"""
