@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import AUDIO12, CLUSTER11, latest_run_filter
-from earshot.ml.features import recent_catalog_plays
+from earshot.ml.features import STANDARDIZED_TRACK_FEATURES_SQL, recent_catalog_plays
 from earshot.ml.neighbours import build_blocks, exact_nearest, exact_within
 from earshot.operators.facts import TRACK_DIM_SQL
-from earshot.operators.staging import DEDUP_PLAYS_SQL, LATEST_TRACK_FEATURES_SQL, top_k
+from earshot.operators.staging import DEDUP_PLAYS_SQL, LATEST_TRACK_FEATURES_SQL, RECENT_TRACK_IDS_SQL, top_k
 
 TRACK_URI_PREFIX = "spotify:track:"
 
@@ -200,3 +200,38 @@ SELECT user_id, 'Recommended for you 2025-07-01' AS playlist_name,
        count(*) AS track_count
 FROM r GROUP BY 1
 """
+
+
+def _by_cluster_sql() -> str:
+    cols = CLUSTER11
+    dist = "sqrt(" + " + ".join(f"(z.{c} - m.{c}) * (z.{c} - m.{c})" for c in cols) + ")"
+    return f"""
+WITH z AS ({STANDARDIZED_TRACK_FEATURES_SQL}),
+r AS (SELECT run_id FROM cluster_runs ORDER BY trained_at DESC, run_id DESC LIMIT 1),
+labels AS (SELECT DISTINCT c.track_id, c.cluster_id FROM cluster_runs c
+           WHERE c.run_id = (SELECT run_id FROM r) AND c.cluster_id <> -1 AND c.track_id IN (SELECT track_id FROM z)),
+recent AS ({RECENT_TRACK_IDS_SQL}),
+known AS (SELECT recent.user_id, l.cluster_id, z.* FROM recent JOIN labels l USING (track_id) JOIN z USING (track_id)),
+target AS (SELECT user_id, arg_min(cluster_id, (-n, cluster_id)) AS cluster_id
+           FROM (SELECT user_id, cluster_id, count(*) AS n FROM known GROUP BY 1, 2) GROUP BY 1),
+m AS (SELECT user_id, {", ".join(f"avg({c}) AS {c}" for c in cols)} FROM known GROUP BY 1),
+cand AS (
+  SELECT t.user_id, l.track_id, l.cluster_id, {dist} AS d
+  FROM target t JOIN labels l ON l.cluster_id = t.cluster_id JOIN z USING (track_id) JOIN m ON m.user_id = t.user_id
+  WHERE NOT EXISTS (SELECT 1 FROM recent r WHERE r.user_id = t.user_id AND r.track_id = l.track_id)
+),
+scored AS (SELECT user_id, track_id, cluster_id,
+                  round(1.1 - d / CASE WHEN max(d) OVER (PARTITION BY user_id) > 0
+                                       THEN max(d) OVER (PARTITION BY user_id) ELSE 1.0 END, 4) AS score FROM cand),
+ranked AS (SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, track_id) AS BIGINT) AS rank
+           FROM scored),
+recs AS (SELECT user_id, rank, track_id, cluster_id, score FROM ranked WHERE rank <= 10),
+cold AS ({COLD_START_RECOMMENDATIONS_SQL})
+SELECT * FROM recs
+UNION ALL
+SELECT u.user_id, c.rank, c.track_id, c.cluster_id, c.score
+FROM (SELECT DISTINCT user_id FROM recent WHERE user_id NOT IN (SELECT user_id FROM recs)) u, cold c
+"""
+
+
+RECOMMEND_BY_CLUSTER_SQL = _by_cluster_sql()
