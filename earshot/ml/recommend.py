@@ -59,13 +59,15 @@ FROM f ORDER BY cluster_id LIMIT 10
 def recommend_by_cluster(
     recent: DataFrame, labels: DataFrame, scaled: DataFrame, n: int = 10, cols: Sequence[str] = CLUSTER11,
     by: Sequence[str] = ("user_id",), n_blocks: int = 16, recent_limit: int = 100,
+    cold_labels: DataFrame | None = None,
 ) -> DataFrame:
     """Unheard tracks of the listener's most common recent cluster, nearest the recent taste centre.
 
-    ``recent`` is ``recent_track_ids``; ``labels`` are stored cluster labels;
-    ``scaled`` the standardized features. Score = 1.1 - d / max d over the
-    candidates. Listeners without a labelled recent track or without a
-    candidate get the cold-start list.
+    ``recent`` is ``recent_track_ids``; ``labels`` are stored cluster labels
+    of tracks with standardized features; ``scaled`` the standardized
+    features. Score = 1.1 - d / max d over the candidates. Listeners without a
+    labelled recent track or without a candidate get the cold-start list,
+    built from ``cold_labels`` (all stored labels of the run; default ``labels``).
     """
     if n <= 0:
         return recent.select(*by, F.lit(None).cast("bigint").alias("rank"), F.lit(None).cast("string").alias("track_id"),
@@ -93,7 +95,7 @@ def recommend_by_cluster(
     scored = ties.join(far, list(by)).select(*by, "track_id", score.alias("score"))
     ranked = top_k(scored, by, [F.col("score").desc(), F.col("track_id").asc()], n)
     recs = ranked.join(labels, "track_id").select(*by, "rank", "track_id", "cluster_id", "score")
-    cold = cold_start_recommendations(labels, n)
+    cold = cold_start_recommendations(labels if cold_labels is None else cold_labels, n)
     users = recent.select(*by).distinct().join(recs.select(*by).distinct(), list(by), "left_anti")
     fallback = users.withColumn("_one", F.lit(1)).join(F.broadcast(cold.withColumn("_one", F.lit(1))), "_one").drop("_one")
     return recs.unionByName(fallback.select(*by, "rank", "track_id", "cluster_id", "score"))

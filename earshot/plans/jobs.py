@@ -379,9 +379,10 @@ def cold_start_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 def recommend_by_cluster(spark: SparkSession, root: str) -> DataFrame:
     scaled = standardized_track_features(spark, root).checkpoint()
-    labels = recommend.cluster_labels(_raw(spark, root, "cluster_runs")).join(scaled.select("track_id"), "track_id", "left_semi")
+    stored = recommend.cluster_labels(_raw(spark, root, "cluster_runs"))
+    labels = stored.join(scaled.select("track_id"), "track_id", "left_semi")
     recent = staging.recent_track_ids(_raw(spark, root, "listen_events"), 100)
-    return recommend.recommend_by_cluster(recent, labels, scaled)
+    return recommend.recommend_by_cluster(recent, labels, scaled, cold_labels=stored)
 
 
 def recommend_cosine(spark: SparkSession, root: str) -> DataFrame:
