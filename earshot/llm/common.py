@@ -37,12 +37,13 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", most: i
     return big.join(F.broadcast(small) if small.limit(most + 1).count() <= most else small, on, how)
 
 
-def same(left: DataFrame, right: DataFrame, *names: str) -> Column:
-    """Equality of the named columns in which NULL equals NULL, so rows without an id are not lost."""
+def join_rows(left: DataFrame, right: DataFrame, names: list[str], how: str = "left") -> DataFrame:
+    """Joins on the named columns with NULL equal to NULL, so rows without an id are not lost."""
+    right = right.withColumnsRenamed({n: f"right_{n}" for n in names})
     cond = F.lit(True)
     for n in names:
-        cond &= left[n].eqNullSafe(right[n])
-    return cond
+        cond &= F.col(n).eqNullSafe(F.col(f"right_{n}"))
+    return left.join(right, cond, how).drop(*(f"right_{n}" for n in names))
 
 
 def fold(id_column: str = "doc_id") -> Column:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.common import ascii_lower, join_small, load, same
+from earshot.llm.common import ascii_lower, join_rows, join_small, load
 from earshot.session import materialize
 
 WINDOW_WORDS = 13
@@ -101,8 +101,8 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
     # Where the shared fingerprints stand in each document, and how that aligns it with the items.
     texts = docs.distinct()
-    texts = texts.join(found, same(texts, found, "id", "text_hash")).select(
-        texts["id"], texts["text_hash"], "found", _found(ascii_lower(F.col("text"))).alias("words"))
+    texts = join_rows(texts, found, ["id", "text_hash"], "inner").select(
+        "id", "text_hash", "found", _found(ascii_lower(F.col("text"))).alias("words"))
     texts = materialize(_hashed(texts).select(
         "id", "text_hash", "words",
         *(F.filter(F.transform(c, lambda h, i: F.struct(h.alias("print"), i.alias("place"))),
@@ -115,8 +115,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
 
     item_words = materialize(items.select("item_key", "item", F.transform("words", ascii_lower).alias("item_words")), "item-words")
     pairs = join_small(aligned, item_words, "item_key")
-    pairs = pairs.join(texts.select(F.col("id").alias("i"), F.col("text_hash").alias("h"), "words"),
-                       F.col("id").eqNullSafe(F.col("i")) & F.col("text_hash").eqNullSafe(F.col("h")))
+    pairs = join_rows(pairs, texts.select("id", "text_hash", "words"), ["id", "text_hash"], "inner")
     start, skip = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     length = F.least(F.size("words") - start, F.size("item_words") - skip)
     pairs = pairs.withColumn("start", start).withColumn("equal", F.zip_with(
@@ -133,13 +132,12 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
             .select("id", "text_hash", "item", F.explode(F.sequence(F.col("start") + F.col("s.from"), F.col("start") + F.col("s.to") - 1)).alias("word")))
     hit_items = hits.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set("item")).alias("items"))
     hit_words = hits.select("id", "text_hash", "word").distinct().groupBy("id", "text_hash").agg(F.count("*").alias("n_hit"))
-    result = hit_items.join(hit_words, same(hit_items, hit_words, "id", "text_hash")).select(
-        hit_items["id"], hit_items["text_hash"], "items", "n_hit")
+    result = join_rows(hit_items, hit_words, ["id", "text_hash"], "inner")
 
     counted = scanned.select("id", "text_hash", "n_words")
     n_hit = F.coalesce("n_hit", F.lit(0))
-    return counted.join(result, same(counted, result, "id", "text_hash"), "left").select(
-        counted["id"].alias(id_column), "n_words", n_hit.alias("n_hit"),
+    return join_rows(counted, result, ["id", "text_hash"]).select(
+        F.col("id").alias(id_column), "n_words", n_hit.alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
         ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"))
 

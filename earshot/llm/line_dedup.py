@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.common import GAPS, ascii_lower, load, same
+from earshot.llm.common import GAPS, ascii_lower, join_rows, load
 from earshot.session import work_dir
 
 MIN_KEY_CHARS = 10
@@ -98,8 +98,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column:
     places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped")
     kept = F.when(F.col("dropped").isNull(), F.col("text")).otherwise(
         F.array_join(F.transform(places, lambda k: F.get(F.col("lines"), k)), "\n"))
-    return (docs.join(repeated, same(docs, repeated, "id", "text_hash"), "left")
-            .select(docs["id"], "text", "dropped", lines.alias("lines"), *(["carried"] if carry else []))
+    return (join_rows(docs, repeated, ["id", "text_hash"])
+            .select("id", "text", "dropped", lines.alias("lines"), *(["carried"] if carry else []))
             .select(F.col("id").alias(id_column), F.size("lines").cast("long").alias("n_lines"),
                     F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
                     kept.alias("kept_text"), *(["carried.*"] if carry else [])))

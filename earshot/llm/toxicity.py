@@ -58,7 +58,7 @@ def _select(train: DataFrame) -> dict[int, float]:
     odds = F.log((F.col("toxic") + 0.5) / (texts[1] + 1)) - F.log((F.col("clean") + 0.5) / (texts[0] + 1))
     rows = (train.select("text", "toxic").mapInArrow(count, "slot long, clean double, toxic double")
             .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .filter(F.col("clean") + F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds)
+            .filter(F.col("clean") + F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds).filter(F.abs("odds") > 1)
             .orderBy(F.abs(F.col("odds")) * F.sqrt(F.col("clean") + F.col("toxic")), ascending=False).limit(SELECTED))
     return {r["slot"]: r["odds"] for r in rows.collect()}
 
