@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.common import load
 from earshot.llm.text_arrays import chunks, mix, shingles, words
+from earshot.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS = 20
@@ -183,8 +184,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     buckets = classes.select("rep", "n", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("rep").alias("x"), F.max("rep").alias("y")).filter("x < y")
     members = buckets.join(shared.select("bucket"), "bucket").checkpoint()
-    texts = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-             .join(members.select(F.col("rep").alias("id")).distinct(), "id", "left_semi"))
+    texts = materialize(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+                        .join(members.select(F.col("rep").alias("id")).distinct(), "id", "left_semi"), "candidates")
     own = own_shingles(texts).withColumnRenamed("id", "rep")
     members = (members.join(own, "rep", "left").fillna(0, ["own"])
                .filter(100 * (F.col("n") - F.col("own")) >= percent * F.col("n")).checkpoint())
