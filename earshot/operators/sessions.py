@@ -77,7 +77,7 @@ def timeline_buckets(
     )
     # At most (rows / hot_rows) listeners pass the filter: a bounded broadcast.
     hot = F.broadcast(stats)
-    joined = plays.join(hot, list(by), "left") if by else plays.crossJoin(hot)
+    joined = plays.join(hot, list(by) if by else F.lit(True), "left")
     width = F.coalesce(F.col("_width"), day)
     return joined.withColumn("_bucket", F.floor(F.unix_micros("played_at") / width)).drop("_width")
 

@@ -144,8 +144,10 @@ def plays_after(plays: DataFrame, cursors: DataFrame, by: Sequence[str] = ("user
     table has one row per listener; the join is an ordinary equi-join that
     Spark broadcasts only when its measured size allows.
     """
-    cur = cursors.select(*by, F.col("after_ms").alias("_after_ms"))
-    joined = plays.join(cur, list(by), "left") if by else plays.crossJoin(cur)
+    if by:
+        joined = plays.join(cursors.select(*by, F.col("after_ms").alias("_after_ms")), list(by), "left")
+    else:  # one listener: the latest cursor, NULL if there is none
+        joined = plays.crossJoin(cursors.agg(F.max("after_ms").alias("_after_ms")))
     keep = F.col("_after_ms").isNull() | (
         F.col("played_at") > F.timestamp_millis(F.col("_after_ms"))
     )

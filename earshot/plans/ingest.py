@@ -48,10 +48,10 @@ def append_plays(plays: DataFrame, path: str) -> None:
 
 
 def append_track_features(features: DataFrame, path: str, now=None) -> None:
-    """Appends feature rows; a missing ``fetched_at`` becomes ``now``."""
+    """Appends feature rows; with ``now``, that is when they were fetched."""
     out = features
     if now is not None:
-        out = out.withColumn("fetched_at", F.coalesce(F.col("fetched_at"), F.lit(now).cast("timestamp")))
+        out = out.withColumn("fetched_at", F.lit(now).cast("timestamp"))
     out.write.mode("append").parquet(path)
 
 
@@ -59,25 +59,25 @@ def audit_rows(
     payloads: DataFrame, plays: DataFrame, enriched: DataFrame, run_id: str, now, status: str | None,
     error: str | None, duration_seconds: float, by: Sequence[str] = ("user_id",),
 ) -> DataFrame:
-    """One audit row per payload: run id, counts, status, error text, duration."""
-    per_payload = plays.groupBy(*by, "_captured_at").agg(
+    """One audit row per payload (told apart by ``_payload``): run id, counts, status, error text, duration."""
+    per_payload = plays.groupBy("_payload").agg(
         F.count(F.lit(1)).alias("rows_ingested"),
         F.collect_set("track_id").alias("_ids"),
     )
     enriched_ids = enriched.select("track_id")
-    usable = payload_status(payloads).select(*by, F.col("captured_at").alias("_captured_at"), "_usable", "payload")
-    base = usable.join(per_payload, [*by, "_captured_at"], "left")
+    usable = payload_status(payloads).select("_payload", *by, F.col("captured_at").alias("_captured_at"), "_usable")
+    base = usable.join(per_payload, "_payload", "left")
     with_enriched = base.select(
         "*", F.explode_outer(F.coalesce(F.col("_ids"), F.array().cast("array<string>"))).alias("track_id")
     ).join(enriched_ids.withColumn("_hit", F.lit(1)), "track_id", "left").groupBy(
-        *by, "_captured_at", "_usable", "payload", "rows_ingested"
+        "_payload", *by, "_captured_at", "_usable", "rows_ingested"
     ).agg(F.sum(F.coalesce("_hit", F.lit(0))).cast("bigint").alias("rows_enriched"))
     ok = F.col("_usable")
     st = F.lit(status) if status else F.when(ok, F.lit("success")).otherwise(F.lit("failed"))
     err = F.lit(error) if error else F.when(~ok, F.lit("payload is not a JSON object with an items array"))
     return with_enriched.select(
         F.md5(F.concat_ws(":", F.lit(run_id), *[F.col(c).cast("string") for c in by],
-                          F.unix_micros("_captured_at").cast("string"), F.md5("payload"))).alias("run_id"),
+                          F.unix_micros("_captured_at").cast("string"), F.col("_payload").cast("string"))).alias("run_id"),
         *by,
         F.col("_captured_at").alias("started_at"),
         F.lit(now).cast("timestamp").alias("finished_at"),
@@ -95,8 +95,9 @@ def ingest_recent_payloads(
 ) -> DataFrame:
     """Runs one ingestion batch and returns the play rows appended."""
     started = time.time()
-    with_source = _with_capture(payloads, now, by)
-    flat = with_source.drop("_captured_at")
+    payloads = payloads.withColumn("_payload", F.monotonically_increasing_id()).checkpoint()
+    with_source = recent_play_rows(payloads, now, [*by, "_payload"])
+    flat = with_source.drop("_payload")
     try:
         append_plays(flat, plays_path)
         enriched = enrich_missing_features(flat, known_features, catalog_payloads).checkpoint()
@@ -106,17 +107,11 @@ def ingest_recent_payloads(
     except Exception as exc:
         failed = audit_rows(
             payloads, with_source.limit(0), spark.createDataFrame([], "track_id string"), run_id, now,
-            "failed", f"{type(exc).__name__}: {exc}"[:1000], time.time() - started, by,
+            "failed", f"{type(exc).__name__}: {exc}", time.time() - started, by,
         )
         failed.write.mode("append").parquet(runs_path)
         raise
-    return spark.read.parquet(plays_path).drop("play_date")
-
-
-def _with_capture(payloads: DataFrame, now, by: Sequence[str]) -> DataFrame:
-    """Flattened rows that keep the capture time of their payload, for per-payload audit counts."""
-    tagged = payloads.select(*by, "payload", F.col("captured_at").alias("_captured_at"))
-    return recent_play_rows(tagged, now, [*by, "_captured_at"])
+    return flat
 
 
 ENRICH_MISSING_FEATURES_SQL = f"""

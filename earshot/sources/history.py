@@ -74,7 +74,7 @@ def _to_millis(v: Column) -> Column:
     return (
         F.when(_type(v).isin(*_INTEGER_TYPES), as_int)
         .when(_is_number(v), as_number)
-        .when(is_string(v) & s.rlike(r"^[0-9]+$"), s.cast("bigint"))
+        .when(is_string(v) & s.rlike(r"^[0-9]+$"), F.coalesce(s.try_cast("bigint"), F.lit(0).cast("bigint")))
         .otherwise(F.lit(0).cast("bigint"))
     )
 
@@ -162,10 +162,10 @@ def parse_extended_history(files: DataFrame, by: Sequence[str] = ("user_id",)) -
         & _nonempty_string(vsub(el, "$.master_metadata_track_name"))
         & _nonempty_string(vsub(el, "$.master_metadata_album_artist_name"))
     )
-    ms_value = F.when(is_string(ms), vget(el, "$.ms_played", "string").cast("bigint")).otherwise(
+    ms_value = F.when(is_string(ms), vget(el, "$.ms_played", "string").try_cast("bigint")).otherwise(
         vget(el, "$.ms_played", "double").cast("bigint")
     )
-    return rows.filter(valid).select(
+    return rows.filter(valid & ms_value.isNotNull()).select(
         *by,
         parse_utc_timestamp(vget(el, "$.ts", "string")).alias("ts"),
         vget(el, "$.platform", "string").alias("platform"),

@@ -35,7 +35,7 @@ def is_string(v: Column) -> Column:
 
 def parse_utc_timestamp(s: Column) -> Column:
     """ISO-8601 text (``...Z`` or with an offset) to a timestamp; NULL when it does not parse."""
-    return F.try_to_timestamp(s)
+    return F.when(s.rlike(r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(s))
 
 
 # Values a feature takes when its field is absent from an audio-feature payload.

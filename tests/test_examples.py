@@ -213,3 +213,25 @@ def test_replay_window_edges(mk):
     assert feb7.track_play_count_30d == 1 and not feb7.target_replayed
     assert rows[("t2", ts("2024-02-07 10:00:00.000001"))].artist_play_count_30d == 2
     assert rows[("t1", ts("2024-03-20 10:00:00"))].track_play_count_30d == 0
+
+
+@pytest.mark.parametrize("hot_rows", [2, 4_000_000])
+def test_one_listener_without_a_key_has_the_same_sessions(mk, hot_rows):
+    plays, _ = mk
+    times = ["2024-01-01 23:50:00", "2024-01-02 00:05:00", "2024-01-02 00:36:00", "2024-01-02 00:40:00", "2024-01-03 09:00:00"]
+    raw = plays([play(1, f"t{i}", t) for i, t in enumerate(times)])
+    columns = ["track_id", "session_start_ts", "session_end_ts", "session_track_number", "gap_minutes"]
+
+    def result(by):
+        return sorted(map(tuple, sessions.sessionize(raw, by=by, hot_rows=hot_rows, bucket_rows=1).select(*columns).collect()))
+
+    assert result(()) == result(("user_id",))
+    assert len(result(())) == len(times)
+
+
+def test_cursor_without_a_key_neither_repeats_nor_loses_plays(spark, mk):
+    plays, _ = mk
+    raw = plays([play(1, "t1", "2024-01-01 10:00:00"), play(1, "t2", "2024-01-01 11:00:00")])
+    cursors = spark.createDataFrame([(1, 1704104000000), (1, 1704105000000)], "user_id long, after_ms long")
+    assert [r["track_id"] for r in staging.plays_after(raw, cursors, by=()).collect()] == ["t2"]
+    assert staging.plays_after(raw, cursors.limit(0), by=()).count() == 2

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from earshot.operators import facts as facts_ops
 from earshot.operators import marts
-from earshot.plans import jobs, refresh
+from earshot.plans import ingest, jobs, refresh
+from earshot.session import work_dir
 from earshot.sources.tables import read_table
 from earshot.streaming import pipelines as sp
 
@@ -185,3 +186,30 @@ def test_session_quantiles_are_actual_values_near_exact_ranks(spark, small):
             exact_rank = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == row[name]]
             assert min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+
+
+def test_full_refresh_drops_dates_that_left_the_input(spark, small, tmp_path):
+    facts = jobs.listening_facts(spark, small).checkpoint()
+    path = str(tmp_path / "fact")
+    refresh.write_facts(facts, path)
+    last = facts.agg(F.max(F.to_date("played_at"))).first()[0]
+    fewer = facts.filter(F.to_date("played_at") < F.lit(last))
+    refresh.write_facts(fewer, path)
+    assert spark.read.parquet(path).count() == fewer.count() < facts.count()
+
+
+def test_ingestion_audits_each_payload_and_returns_its_own_rows(spark, data_dir):
+    root = os.path.join(data_dir, "odd")
+    payloads = spark.read.parquet(f"{root}/recent_payloads.parquet")
+    out = work_dir(spark, "ingest-test")
+    paths = [f"{out}/{n}" for n in ("plays", "features", "runs")]
+
+    def run(k):
+        return ingest.ingest_recent_payloads(spark, payloads, spark.read.parquet(f"{root}/catalog_payloads.parquet"),
+                                             spark.read.parquet(f"{root}/track_audio.parquet"), *paths, "2025-07-01 00:00:00", f"run-{k}")
+
+    assert run(1).count() == run(2).count()
+    runs = spark.read.parquet(paths[2])
+    assert runs.count() == 2 * payloads.count() == runs.select("run_id").distinct().count()
+    features = spark.read.parquet(paths[1])
+    assert features.filter("fetched_at <> timestamp '2025-07-01 00:00:00'").count() == 0

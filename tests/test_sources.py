@@ -88,3 +88,12 @@ def test_extended_history_skips_bad_elements_alone(spark):
     staged = history.stage_extended_history(parsed, "2024-02-01 00:00:00").collect()
     assert sorted(r.duration_ms for r in staged) == [20, 1000]
     assert {r.track_id for r in staged} == {"t1"} and staged[0].context == "clickrow"
+
+
+def test_oversized_numbers_and_odd_times_cost_one_element(spark):
+    """The content is made up for the test."""
+    good = {"ts": "2024-01-01T10:00:00Z", "ms_played": "1000", "master_metadata_track_name": "t", "master_metadata_album_artist_name": "a"}
+    content = json.dumps([good, good | {"ms_played": "99999999999999999999"}, good | {"ts": "2024"}, good | {"ts": "10:30"}])
+    files = spark.createDataFrame([(1, "f", content)], "user_id long, file_name string, content string")
+    assert [r["ms_played"] for r in history.parse_extended_history(files).collect()] == [1000]
+    assert history.normalize_history_export(files, "2024-02-01 00:00:00").count() >= 1
