@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import DAY_LABELS, nan_to_null, sum_minutes
+from earshot.functions.joins import lookup_join
 from earshot.operators.marts import FACTS_CTE
 from earshot.operators.staging import top_k
 
@@ -108,6 +109,30 @@ FROM facts GROUP BY 1
 """
 
 
+def audio_profile_raw(raw_plays: DataFrame, raw_features: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """The audio profile straight from the raw logs, for use before the marts exist.
+
+    Each raw play row counts once per feature row of its track, or once with the defaults if there is none.
+    Both sides are summed per track before they meet, so repeats never multiply rows.
+    """
+    tracks = raw_features.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("_fetches"),
+        *[F.sum(F.coalesce(nan_to_null(c), F.lit(d))).alias(c) for c, d in PROFILE_DEFAULTS.items()],
+    )
+    plays = raw_plays.groupBy(*by, "track_id").agg(F.count(F.lit(1)).alias("_plays"))
+    pairs = F.sum(F.col("_plays") * F.coalesce("_fetches", F.lit(1)))
+    return lookup_join(plays, tracks, "track_id", "left").groupBy(*by).agg(
+        *[(F.sum(F.col("_plays") * F.coalesce(c, F.lit(d))) / pairs).alias(c) for c, d in PROFILE_DEFAULTS.items()]
+    )
+
+
+AUDIO_PROFILE_RAW_SQL = f"""
+SELECT user_id, {", ".join(
+    f"avg(CASE WHEN f.{c} IS NULL OR isnan(f.{c}) THEN {d} ELSE f.{c} END) AS {c}" for c, d in PROFILE_DEFAULTS.items())}
+FROM listen_events LEFT JOIN track_audio f USING (track_id) GROUP BY 1
+"""
+
+
 OVERVIEW_KPIS_SQL = f"""
 WITH {FACTS_CTE},
 d AS (SELECT user_id, CAST(timezone('UTC', played_at) AS DATE) AS listening_date,
@@ -284,24 +309,17 @@ def leaderboard_csv_rows(top: DataFrame, by: Sequence[str] = ("user_id",), label
     )
 
 
-def write_leaderboard_csv(rows: DataFrame, path: str) -> None:
-    """Writes the display rows as CSV with a header line (NULL minutes stay empty).
+# Names keep their outer spaces, quotes, backslashes and line breaks.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-    Names keep their leading and trailing spaces: the CSV writer would trim them by default.
-    """
-    (
-        rows.write.mode("overwrite").option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+
+def write_leaderboard_csv(rows: DataFrame, path: str) -> None:
+    """Writes the display rows as CSV with a header line (NULL minutes stay empty)."""
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_leaderboard_csv(spark, path: str, schema: str) -> DataFrame:
-    return (
-        spark.read.schema(schema).option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS, multiLine=True).csv(path)
 
 
 EXPORT_LEADERBOARD_CSV_SQL = f"""
@@ -309,3 +327,11 @@ WITH t AS ({TOP_ARTISTS_SQL})
 SELECT user_id, rank AS "Rank", artist_name AS "Artist", listen_count AS "Plays", round(minutes_listened, 1) AS "Minutes"
 FROM t
 """
+
+
+EXPORT_TRACK_LEADERBOARD_CSV_SQL = f"""
+WITH t AS ({TOP_TRACKS_SQL})
+SELECT user_id, rank AS "Rank", track_name AS "Track", artist_name AS "Artist", listen_count AS "Plays",
+       round(minutes_listened, 1) AS "Minutes"
+FROM t
+"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from earshot.functions.columns import ROLL9, sum_minutes, utc_date
+from earshot.functions.columns import ROLL9, sum_minutes, utc_date, utc_hour
 from earshot.functions.joins import DEFAULT_HOT_KEY_ROWS, lookup_join
 from earshot.operators.facts import LISTENING_FACTS_SQL
 from earshot.operators.staging import DEDUP_PLAYS_SQL
@@ -409,6 +409,68 @@ def approx_session_quantiles(
     )
 
 
+def session_shape(sessions: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per listener, the share of sessions by length band and by the UTC time of day at which they start.
+
+    Bands: short below 15 minutes, medium below 60, long from there. At most
+    twelve rows per listener reach the window.
+    """
+    span, hour = F.col("span_minutes"), utc_hour("session_start_ts")
+    counted = sessions.groupBy(
+        *by,
+        F.when(span < 15, "short").when(span < 60, "medium").otherwise("long").alias("length_band"),
+        F.when(hour < 6, "night").when(hour < 12, "morning").when(hour < 18, "afternoon")
+        .otherwise("evening").alias("time_of_day"),
+    ).agg(F.count(F.lit(1)).alias("sessions"))
+    return counted.withColumn("share", F.col("sessions") / F.sum("sessions").over(Window.partitionBy(*by)))
+
+
+SESSION_SHAPE_SQL = f"""
+WITH s AS ({SESSION_SUMMARY_SQL}),
+b AS (SELECT user_id, span_minutes, hour(timezone('UTC', session_start_ts)) AS h FROM s),
+c AS (SELECT user_id,
+             CASE WHEN span_minutes < 15 THEN 'short' WHEN span_minutes < 60 THEN 'medium' ELSE 'long' END AS length_band,
+             CASE WHEN h < 6 THEN 'night' WHEN h < 12 THEN 'morning' WHEN h < 18 THEN 'afternoon' ELSE 'evening' END AS time_of_day,
+             count(*) AS sessions FROM b GROUP BY 1, 2, 3)
+SELECT *, sessions / sum(sessions) OVER (PARTITION BY user_id) AS share FROM c
+"""
+
+
+def artist_discovery_weekly(plays: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per listener and ISO week: artists heard for the first time, and their share of the week's plays.
+
+    Plays are counted per week and artist first, so the window that finds each
+    artist's first week sees one row per active week. Plays without an artist count as plays only.
+    """
+    weekly = plays.groupBy(*by, F.trunc(utc_date("played_at"), "week").alias("week_start"), "artist_id").agg(
+        F.count(F.lit(1)).alias("_plays"))
+    first = F.min("week_start").over(Window.partitionBy(*by, "artist_id"))
+    new = F.coalesce((F.col("artist_id") != "") & (F.col("week_start") == first), F.lit(False))
+    return (
+        weekly.withColumn("_new", new)
+        .groupBy(*by, "week_start")
+        .agg(
+            F.sum("_plays").alias("plays"),
+            F.count_if("_new").alias("new_artists"),
+            F.array_sort(F.collect_list(F.when(F.col("_new"), F.col("artist_id")))).alias("new_artist_ids"),
+            F.sum(F.when(F.col("_new"), F.col("_plays")).otherwise(0)).alias("new_artist_plays"),
+        )
+        .withColumn("new_artist_share", F.col("new_artist_plays") / F.col("plays"))
+    )
+
+
+ARTIST_DISCOVERY_WEEKLY_SQL = f"""
+WITH d AS ({DEDUP_PLAYS_SQL}),
+p AS (SELECT user_id, artist_id, CAST(date_trunc('week', timezone('UTC', played_at)) AS DATE) AS week_start,
+             CASE WHEN artist_id <> '' THEN min(played_at) OVER (PARTITION BY user_id, artist_id) END AS first_play FROM d),
+n AS (SELECT *, coalesce(week_start = CAST(date_trunc('week', timezone('UTC', first_play)) AS DATE), FALSE) AS new FROM p)
+SELECT user_id, week_start, count(*) AS plays, count(DISTINCT artist_id) FILTER (WHERE new) AS new_artists,
+       coalesce(list_sort(list(DISTINCT artist_id) FILTER (WHERE new)), []) AS new_artist_ids,
+       count(*) FILTER (WHERE new) AS new_artist_plays, count(*) FILTER (WHERE new) / count(*) AS new_artist_share
+FROM n GROUP BY 1, 2
+"""
+
+
 def listening_streaks(daily: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
     """Per listener: longest run of consecutive active days and the run ending on its last active day.
 

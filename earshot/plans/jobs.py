@@ -130,6 +130,14 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return marts.session_summary(_facts(spark, root))
 
 
+def session_shape(spark: SparkSession, root: str) -> DataFrame:
+    return marts.session_shape(session_summary(spark, root))
+
+
+def artist_discovery_weekly(spark: SparkSession, root: str) -> DataFrame:
+    return marts.artist_discovery_weekly(_plays(spark, root))
+
+
 def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return marts.approx_session_quantiles(session_summary(spark, root))
 
@@ -165,6 +173,10 @@ def audio_profile(spark: SparkSession, root: str) -> DataFrame:
     return insights.audio_profile(_facts(spark, root))
 
 
+def audio_profile_raw(spark: SparkSession, root: str) -> DataFrame:
+    return insights.audio_profile_raw(_raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"))
+
+
 def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
     return insights.overview_kpis(daily_summary(spark, root))
 
@@ -226,9 +238,13 @@ def now_playing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_missing_features(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.enrich_missing_features(
+    """Appends the missing feature rows to the job's feature log and returns them."""
+    log = f"{work_dir(spark, 'enrichment')}/track_audio"
+    rows = ingest.enrich_missing_features(
         _raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"), _raw(spark, root, "catalog_payloads")
     )
+    ingest.append_track_features(rows, log)
+    return spark.read.schema(rows.schema).parquet(log)
 
 
 def ingest_recent_plays(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
@@ -248,8 +264,12 @@ def bulk_load_history(spark: SparkSession, root: str, now: str = DEFAULT_NOW) ->
 
 
 def load_extended_history(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """Appends the exported plays to the job's play log and merges that with the polled plays."""
+    log = f"{work_dir(spark, 'history')}/listen_events"
     staged = history.stage_extended_history(history.parse_extended_history(_raw(spark, root, "history_files")), now)
-    return history.merge_histories(_raw(spark, root, "listen_events"), staged)
+    ingest.append_plays(staged, log)
+    appended = spark.read.schema(staged.schema).parquet(log).select(*staged.columns)
+    return history.merge_histories(_raw(spark, root, "listen_events"), appended)
 
 
 # Operations and data quality
@@ -414,8 +434,16 @@ def build_marts(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataF
     )
 
 
-def export_leaderboard_csv(spark: SparkSession, root: str) -> DataFrame:
+def _exported(spark: SparkSession, rows: DataFrame, names: str) -> DataFrame:
     out = work_dir(spark, "leaderboard")
-    rows = insights.leaderboard_csv_rows(top_artists(spark, root))
     insights.write_leaderboard_csv(rows, out)
-    return insights.read_leaderboard_csv(spark, out, "user_id bigint, Rank bigint, Artist string, Plays bigint, Minutes double")
+    return insights.read_leaderboard_csv(spark, out, f"user_id bigint, Rank bigint, {names}, Plays bigint, Minutes double")
+
+
+def export_leaderboard_csv(spark: SparkSession, root: str) -> DataFrame:
+    return _exported(spark, insights.leaderboard_csv_rows(top_artists(spark, root)), "Artist string")
+
+
+def export_track_leaderboard_csv(spark: SparkSession, root: str) -> DataFrame:
+    rows = insights.leaderboard_csv_rows(top_tracks(spark, root), label="Track")
+    return _exported(spark, rows, "Track string, Artist string")

@@ -235,3 +235,37 @@ def test_cursor_without_a_key_neither_repeats_nor_loses_plays(spark, mk):
     cursors = spark.createDataFrame([(1, 1704104000000), (1, 1704105000000)], "user_id long, after_ms long")
     assert [r["track_id"] for r in staging.plays_after(raw, cursors, by=()).collect()] == ["t2"]
     assert staging.plays_after(raw, cursors.limit(0), by=()).count() == 2
+
+
+def test_session_shape_bands_and_times_of_day(spark):
+    rows = [(1, ts("2024-01-01 05:59:00"), 14.9), (1, ts("2024-01-01 06:00:00"), 15.0), (1, ts("2024-01-01 07:00:00"), 59.0),
+            (2, ts("2024-01-01 18:00:00"), 60.0), (2, ts("2024-01-01 17:59:59"), 0.0)]
+    found = {(r.user_id, r.length_band, r.time_of_day): (r.sessions, round(r.share, 6)) for r in marts.session_shape(
+        spark.createDataFrame(rows, "user_id long, session_start_ts timestamp, span_minutes double")).collect()}
+    assert found == {(1, "short", "night"): (1, 0.333333), (1, "medium", "morning"): (2, 0.666667),
+                     (2, "long", "evening"): (1, 0.5), (2, "short", "afternoon"): (1, 0.5)}
+
+
+def test_artists_are_discovered_once(mk):
+    plays, _ = mk
+    heard = [("A", "2024-01-01"), ("A", "2024-01-02"), ("B", "2024-01-07"), ("A", "2024-01-08"), ("C", "2024-01-09"),
+             ("C", "2024-01-10"), ("D", "2024-01-14"), ("", "2024-01-15")]
+    raw = plays([play(1, f"t{i}", f"{day} 12:00:00", artist_id=artist) for i, (artist, day) in enumerate(heard)])
+    weeks = marts.artist_discovery_weekly(raw).orderBy("week_start").collect()
+    assert [(str(w.week_start), w.plays, w.new_artist_ids, w.new_artist_plays, w.new_artist_share) for w in weeks] == [
+        ("2024-01-01", 3, ["A", "B"], 3, 1.0), ("2024-01-08", 4, ["C", "D"], 3, 0.75), ("2024-01-15", 1, [], 0, 0.0)]
+
+
+def test_raw_audio_profile_pairs_each_play_with_each_fetch(mk):
+    plays, feats = mk
+    raw = plays([play(1, "t1", "2024-01-01 10:00:00"), play(1, "t2", "2024-01-01 11:00:00")])
+    found = insights.audio_profile_raw(raw, feats([feature("t1", energy=0.2), feature("t1", energy=0.4)])).first()
+    assert found.energy == pytest.approx((0.2 + 0.4 + 0.7) / 3)
+
+
+def test_leaderboard_csv_keeps_every_character(spark, tmp_path):
+    """The names are made up to be hard to store as CSV."""
+    rows = [(1, 1, "two\nlines", 3, 1.5), (1, 2, ' "quoted", with comma ', 2, None), (1, 3, "back\\slash\\", 1, 0.0)]
+    schema = "user_id bigint, Rank bigint, Artist string, Plays bigint, Minutes double"
+    insights.write_leaderboard_csv(spark.createDataFrame(rows, schema), str(tmp_path / "csv"))
+    assert sorted(map(tuple, insights.read_leaderboard_csv(spark, str(tmp_path / "csv"), schema).collect())) == rows

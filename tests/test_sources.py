@@ -21,30 +21,29 @@ def catalog(spark, kind, *texts):
 
 
 def test_recent_items(spark):
-    good = {"items": [{"track": {"id": "t1", "name": "Song", "duration_ms": 1000,
-                                 "artists": [{"id": "a1", "name": "One"}, {"id": "a2", "name": "Two"}],
-                                 "album": {"id": "al", "name": "Album"}},
-                       "played_at": "2024-01-01T10:00:00.000Z", "context": {"uri": "spotify:playlist:p"}},
-                      {"not_a_track": True},
-                      {"track": {"id": None, "name": "x"}, "played_at": "2024-01-01T10:00:00Z"},
-                      {"track": {"name": "no id"}, "played_at": "2024-01-01T11:00:00Z", "context": None},
-                      {"track": {"id": "t3"}, "played_at": ""}]}
-    rows = payloads.recent_play_rows(
-        recent(spark, json.dumps(good), '{"items": [', '{"items": []}', '[1, 2]'), "2024-02-01 00:00:00"
-    ).orderBy("played_at").collect()
-    assert len(rows) == 2
-    first, second = rows
-    assert (first.track_id, first.artist_id, first.artist_names, first.context) == ("t1", "a1", ["One", "Two"], "spotify:playlist:p")
+    full = {"id": "river", "name": "River Song", "duration_ms": 183500, "artists": [{"id": "ana", "name": "Ana"}, {"id": "bo", "name": "Bo"}],
+            "album": {"id": "delta", "name": "Delta"}}
+    items = [{"played_at": "2024-03-05T08:15:30.250Z", "track": full, "context": {"uri": "spotify:album:delta"}},
+             {"played_at": "2024-03-05T08:20:00Z", "track": {"name": "Untagged"}, "context": None},
+             {"played_at": "2024-03-05T08:25:00Z", "track": full | {"id": None}},
+             {"played_at": "", "track": full},
+             {"played_at": "2024", "track": full},
+             {"played_at": "2024-03-05T08:30:00Z", "episode": {"title": "Evening news"}}]
+    landed = recent(spark, json.dumps({"items": items}), json.dumps({"items": items})[:60], json.dumps({"items": []}), json.dumps(["items"]))
+    first, second = payloads.recent_play_rows(landed, "2024-04-01 00:00:00").orderBy("played_at").collect()
+    assert (first.track_id, first.artist_id, first.artist_names, first.context) == ("river", "ana", ["Ana", "Bo"], "spotify:album:delta")
+    assert first.played_at == dt.datetime(2024, 3, 5, 8, 15, 30, 250000)
     assert (second.track_id, second.artist_id, second.artist_ids, second.album_name, second.duration_ms) == ("", "", [], "", 0)
 
 
-def test_audio_features_single_batched_and_errors(spark):
-    batch = json.dumps({"audio_features": [None, {"id": "t2", "energy": 0.7}, {"error": {"status": 404}}]})
-    single = json.dumps({"id": "t5", "danceability": 0.1})
-    rows = {r.track_id: r for r in payloads.flatten_audio_features(
-        catalog(spark, "audio_features", batch, single, '{"error": {"status": 500}}', "{oops")).collect()}
-    assert set(rows) == {"t2", "t5"}
-    assert (rows["t2"].energy, rows["t2"].key, rows["t2"].loudness, rows["t2"].time_signature) == (0.7, -1, -60.0, 4)
+def test_audio_features_alone_in_batches_and_with_errors(spark):
+    several = {"audio_features": [{"id": "river", "energy": 0.31, "key": 7}, None, {"id": "stone", "loudness": -7.5}]}
+    landed = catalog(spark, "audio_features", json.dumps(several), json.dumps({"id": "cloud", "tempo": 96.0}),
+                     json.dumps({"error": {"status": 429, "message": "slow down"}}), json.dumps(several)[:-9])
+    rows = {r.track_id: r for r in payloads.flatten_audio_features(landed).collect()}
+    assert set(rows) == {"river", "stone", "cloud"}
+    assert (rows["river"].energy, rows["river"].key, rows["river"].loudness, rows["river"].time_signature) == (0.31, 7, -60.0, 4)
+    assert (rows["stone"].key, rows["stone"].loudness, rows["cloud"].tempo) == (-1, -7.5, 96.0)
 
 
 def test_tracks_and_artists_defaults(spark):
@@ -73,7 +72,7 @@ def test_bulk_history_shapes_and_fallbacks(spark):
                                      "msPlayed": "1200", "spotify_track_uri": "spotify:track:abc"}]})
     table = json.dumps([{"track_id": "t9", "track_name": "T", "artist_ids": "scalar", "ms_played": -5.7}, None, 3])
     rows = {r.track_id: r for r in history.normalize_history_export(
-        files(spark, account, table, "not a list", "[{"), "2024-02-01 00:00:00").collect()}
+        files(spark, account, table, "plain words", account[:25]), "2024-02-01 00:00:00").collect()}
     assert set(rows) == {"abc", "t9"}
     assert (rows["abc"].track_name, rows["abc"].artist_name, rows["abc"].duration_ms) == ("Unknown Track", "Art", 1200)
     assert (rows["t9"].artist_ids, rows["t9"].duration_ms, rows["t9"].played_at) == ([], -5, dt.datetime(2024, 2, 1))
@@ -84,7 +83,7 @@ def test_extended_history_skips_bad_elements_alone(spark):
             "master_metadata_album_artist_name": "A", "spotify_track_uri": "spotify:track:t1", "reason_start": "clickrow"}
     bad = [dict(good, ms_played=-1), dict(good, ms_played=1.5), dict(good, master_metadata_track_name=""),
            dict(good, ts=None), None]
-    parsed = history.parse_extended_history(files(spark, json.dumps([good, dict(good, ms_played="20")] + bad), "not a list"))
+    parsed = history.parse_extended_history(files(spark, json.dumps([good, dict(good, ms_played="20")] + bad), json.dumps(good)))
     staged = history.stage_extended_history(parsed, "2024-02-01 00:00:00").collect()
     assert sorted(r.duration_ms for r in staged) == [20, 1000]
     assert {r.track_id for r in staged} == {"t1"} and staged[0].context == "clickrow"
