@@ -27,8 +27,8 @@ FACT_PLAY_COLUMNS = (
 )
 
 
-def fact_columns(by: Sequence[str] = ("user_id",)) -> list[str]:
-    return [*by, *FACT_PLAY_COLUMNS, *FEATURE_COLUMNS, *TIME_COLUMNS, *SESSION_COLUMNS]
+def fact_columns(by: Sequence[str] = ("user_id",), with_sessions: bool = True) -> list[str]:
+    return [*by, *FACT_PLAY_COLUMNS, *FEATURE_COLUMNS, *TIME_COLUMNS, *(SESSION_COLUMNS if with_sessions else ())]
 
 
 def listening_facts(
@@ -38,6 +38,7 @@ def listening_facts(
     hot_rows: int | None = DEFAULT_HOT_KEY_ROWS,
     session_hot_rows: int | None = None,
     materialize: bool = True,
+    with_sessions: bool = True,
 ) -> DataFrame:
     """The central play fact, one row per deduplicated play.
 
@@ -52,15 +53,21 @@ def listening_facts(
     their summary, the feature join); with ``materialize`` they are written
     once as Parquet to the shared folder instead of being deduplicated per
     branch, and each branch reads only the columns it needs.
+
+    Reports that use no session column pass ``with_sessions=False``: the same
+    rows without those columns, in one lazy plan that writes nothing.
     """
     plays = dedup_plays(raw_plays, by)
-    if materialize:
-        plays = materialize_table(plays, "staged-plays")
-    kw = {} if session_hot_rows is None else {"hot_rows": session_hot_rows}
-    sess = sessionize(plays.drop("duration_ms"), by=by, **kw)
+    if with_sessions:
+        if materialize:
+            plays = materialize_table(plays, "staged-plays")
+        kw = {} if session_hot_rows is None else {"hot_rows": session_hot_rows}
+        sess = sessionize(plays.drop("duration_ms"), by=by, **kw)
+    else:  # plays without a listener or a time have no place on a timeline; sessions leave them out too
+        sess = plays.drop("duration_ms").dropna(subset=[*by, "played_at"])
     feats = latest_track_features(raw_features).drop("fetched_at")
     joined = lookup_join(sess, feats, "track_id", "left", hot_rows, raw_plays.select("track_id"))
-    return with_time_features(joined).select(*fact_columns(by))
+    return with_time_features(joined).select(*fact_columns(by, with_sessions))
 
 
 LISTENING_FACTS_SQL = f"""

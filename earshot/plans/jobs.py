@@ -42,6 +42,13 @@ def _facts(spark: SparkSession, root: str, materialize: bool = False) -> DataFra
     return materialize_table(fact, "facts") if materialize else fact
 
 
+def _played(spark: SparkSession, root: str, materialize: bool = False) -> DataFrame:
+    """The play fact without session columns, for reports that need none."""
+    fact = facts_ops.listening_facts(
+        _raw(spark, root, "listen_events"), _raw(spark, root, "track_audio"), with_sessions=False)
+    return materialize_table(fact, "played") if materialize else fact
+
+
 # Staging and facts
 
 
@@ -93,7 +100,7 @@ def recent_track_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.daily_summary(_facts(spark, root))
+    return marts.daily_summary(_played(spark, root))
 
 
 def daily_summary_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +108,7 @@ def daily_summary_raw(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_trends(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    facts = _facts(spark, root, materialize=True)
+    facts = _played(spark, root, materialize=True)
     artists = facts_ops.artist_dim(facts, now, _raw(spark, root, "artist_catalog"))
     return marts.genre_trends(facts, artists)
 
@@ -111,15 +118,15 @@ def listening_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def artist_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return marts.artist_concentration(_facts(spark, root))
+    return marts.artist_concentration(_played(spark, root))
 
 
 def rolling_artist_features(spark: SparkSession, root: str) -> DataFrame:
-    return marts.rolling_artist_features(_facts(spark, root))
+    return marts.rolling_artist_features(_played(spark, root))
 
 
 def artist_share_trends(spark: SparkSession, root: str) -> DataFrame:
-    return marts.artist_share_trends(_facts(spark, root))
+    return marts.artist_share_trends(_played(spark, root))
 
 
 def genre_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -143,7 +150,7 @@ def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_active_listeners(spark: SparkSession, root: str) -> DataFrame:
-    return marts.daily_active_listeners(_facts(spark, root))
+    return marts.daily_active_listeners(_played(spark, root))
 
 
 def approx_daily_uniques(spark: SparkSession, root: str) -> DataFrame:
@@ -158,11 +165,11 @@ def delivery_quality_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listening_heatmap(spark: SparkSession, root: str) -> DataFrame:
-    return insights.listening_heatmap(_facts(spark, root))
+    return insights.listening_heatmap(_played(spark, root))
 
 
 def heatmap_grid(spark: SparkSession, root: str) -> DataFrame:
-    return insights.heatmap_grid(materialize_table(insights.listening_heatmap(_facts(spark, root)), "heatmap"))
+    return insights.heatmap_grid(materialize_table(insights.listening_heatmap(_played(spark, root)), "heatmap"))
 
 
 def peak_quiet_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -170,7 +177,7 @@ def peak_quiet_hours(spark: SparkSession, root: str) -> DataFrame:
 
 
 def audio_profile(spark: SparkSession, root: str) -> DataFrame:
-    return insights.audio_profile(_facts(spark, root))
+    return insights.audio_profile(_played(spark, root))
 
 
 def audio_profile_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -182,15 +189,15 @@ def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_plays(spark: SparkSession, root: str) -> DataFrame:
-    return insights.recent_plays(_facts(spark, root))
+    return insights.recent_plays(_played(spark, root))
 
 
 def top_artists(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_artists(_facts(spark, root))
+    return insights.top_artists(_played(spark, root))
 
 
 def top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    return insights.top_tracks(_facts(spark, root))
+    return insights.top_tracks(_played(spark, root))
 
 
 def leaderboard_kpis(spark: SparkSession, root: str) -> DataFrame:
@@ -202,15 +209,15 @@ def popular_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def play_moods(spark: SparkSession, root: str) -> DataFrame:
-    return mood.play_moods(_facts(spark, root))
+    return mood.play_moods(_played(spark, root))
 
 
 def mood_transition_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return mood.mood_transition_matrix(materialize_table(mood.play_moods(_facts(spark, root)), "moods"))
+    return mood.mood_transition_matrix(materialize_table(mood.play_moods(_played(spark, root)), "moods"))
 
 
 def mood_map(spark: SparkSession, root: str) -> DataFrame:
-    return mood.mood_map(_facts(spark, root), _raw(spark, root, "cluster_runs"))
+    return mood.mood_map(_played(spark, root), _raw(spark, root, "cluster_runs"))
 
 
 def flagship(spark: SparkSession, root: str) -> DataFrame:
@@ -288,7 +295,7 @@ def source_freshness(spark: SparkSession, root: str, now: str = DEFAULT_NOW) ->
 def quality_check_rows(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> dict[str, DataFrame]:
     """The violating rows of every declared check, for inspection."""
     plays = _raw(spark, root, "listen_events")
-    facts = _facts(spark, root)
+    facts = _facts(spark, root, materialize=True)
     return quality.quality_checks(
         plays, facts, track_dim(spark, root), _raw(spark, root, "track_audio"), _raw(spark, root, "cluster_runs"),
         _raw(spark, root, "metric_runs"), marts.daily_summary(facts), now,
@@ -319,7 +326,7 @@ def cluster_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_features(spark: SparkSession, root: str) -> DataFrame:
-    return ml_features.replay_features(_facts(spark, root))
+    return ml_features.replay_features(_facts(spark, root, materialize=True))
 
 
 def forecast_features(spark: SparkSession, root: str) -> DataFrame:

@@ -142,6 +142,17 @@ def test_plans_stay_in_the_jvm_and_partition_windows(spark, small, name):
     assert "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize("name", ["daily_summary", "top_artists", "audio_profile", "recent_plays"])
+def test_reports_without_session_columns_plan_no_sessions(spark, small, name):
+    assert "_bucket" not in _plan(getattr(jobs, name)(spark, small))
+
+
+def test_fact_without_sessions_has_the_same_plays(spark, small):
+    plays, features = (read_table(spark, small, t) for t in ("listen_events", "track_audio"))
+    short = facts_ops.listening_facts(plays, features, with_sessions=False)
+    assert same_rows(short, facts_ops.listening_facts(plays, features).select(short.columns))
+
+
 def test_filters_and_columns_reach_the_scan(spark, small):
     df = read_table(spark, small, "listen_events").filter(F.col("user_id") == 1).select("track_id")
     plan = _plan(df)
