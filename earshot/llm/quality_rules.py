@@ -2,9 +2,10 @@
 
 Each text's statistics are turned into a vector. For each group, the minimum
 covariance determinant estimate is the mean and covariance of the most tightly packed
-three quarters of its texts: starting from the texts closest to the medians, the closest
-three quarters are taken again until the determinant no longer falls. Texts far from it in Mahalanobis distance are rejected.
-Junk can therefore not widen the limits that it is measured against.
+half of its distinct vectors: starting from those closest to the medians, the closest
+half is taken again until the determinant no longer falls. Texts far from it in Mahalanobis distance are rejected.
+Junk can therefore not widen the limits that it is measured against, and copies of a text weigh no more than the text.
+A group with too few distinct vectors is measured against its language, or else against the whole table.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ MAX_REPEAT_PERCENT = 50
 STATS = ("word_length", "symbols", "dup_lines", "repeats")
 # Smallest standard deviation of each statistic; some are constant in clean text.
 FLOOR = {"word_length": 0.05, "symbols": 0.02, "dup_lines": 0.05, "repeats": 0.05}
-CORE_SHARE = 0.75
+CORE_SHARE = 0.5
+# Ten distinct vectors for each statistic.
+MIN_VECTORS = 10 * len(STATS)
 CUTOFF = 20.0
 GROUP = ["lang", "source"]
 
@@ -113,20 +116,36 @@ def robust_groups(rows: DataFrame) -> DataFrame:
         groups, before = better, now
 
 
+def _levels(columns: list[str]) -> Column:
+    """Keys of the groups that a row belongs to: by all columns, by all but the last, and so on to the whole table."""
+    return F.array(*(F.to_json(F.struct(F.lit(k).alias("level"), *(F.col(c).alias(f"g{i}") for i, c in enumerate(columns[:k]))))
+                     for k in range(len(columns), -1, -1)))
+
+
+def _chosen_groups(levels: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The narrowest ``group`` with enough distinct vectors for each of the distinct ``levels``; the whole table if none has."""
+    sizes = vectors.groupBy("group").agg(F.count("*").alias("size")).checkpoint()
+    fits = (F.col("size") >= MIN_VECTORS) | (F.col("place") == F.size("levels") - 1)
+    return (join_small(levels.select("levels", F.posexplode("levels").alias("place", "group")), sizes, "group").filter(fits)
+            .groupBy("levels").agg(F.min(F.struct("place", "group")).alias("first")).select("levels", "first.group").checkpoint())
+
+
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", group_columns: list[str] = GROUP,
                      cutoff: float = CUTOFF) -> DataFrame:
     """One row per input row: id, the text's statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: under 50 words, or more than half of them in repeated three-word windows. ``distance`` is
     from the group's centre in standard deviations. NULL and empty texts have no words and fail. Rows whose
-    language or source is NULL form groups of their own; a group of which every text fails has no distances.
+    language or source is NULL form groups of their own. Without a text that passes the fixed limits there are no distances.
     """
     docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"),
-                       F.to_json(F.struct(*(F.col(c).alias(f"g{i}") for i, c in enumerate(group_columns)))).alias("group"))
+                       _levels(group_columns).alias("levels"))
     rows = materialize(_vector(text_statistics(docs).drop("text")), "text-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    groups = robust_groups(rows.filter(~failed).select("group", *STATS))
-    judged = _distance(rows, groups).withColumns({"base_failed": failed, "distance": F.sqrt("distance")})
+    vectors = rows.filter(~failed).select(F.explode("levels").alias("group"), *STATS).distinct().checkpoint()
+    chosen = _chosen_groups(rows.select("levels").distinct(), vectors)
+    groups = robust_groups(join_small(vectors, chosen.select("group").distinct().checkpoint(), "group").checkpoint())
+    judged = _distance(join_small(rows, chosen, "levels", "left"), groups).withColumns({"base_failed": failed, "distance": F.sqrt("distance")})
     return judged.select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))
 
