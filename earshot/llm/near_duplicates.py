@@ -17,12 +17,13 @@ shingles reaches a threshold; a group is everything reachable over links.
    shingles, so no bucket is ever expanded into all its pairs.
 4. Groups come from alternating large-star and small-star rounds.
 
-With 20 bands of 5 minima, a pair at similarity 0.85 shares no band with a
-probability of 8e-6.
+There are as many bands of 5 minima as it takes for a pair at the threshold to share
+none with a probability of at most 1e-5: 20 at a similarity of 0.85, 29 at 0.80.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,13 +36,18 @@ from earshot.llm.text_arrays import chunks, mix, shingles, words
 from earshot.session import materialize
 
 SHINGLE_WORDS = 5
-BANDS = 20
 BAND_ROWS = 5
+MISSED = 1e-5
 THRESHOLD_PERCENT = 85
 
 
-def signatures(docs: DataFrame, id_column: str, text_column: str, size: int = SHINGLE_WORDS,
-               bands: int = BANDS, rows: int = BAND_ROWS) -> DataFrame:
+def bands_for(percent: int, rows: int = BAND_ROWS) -> int:
+    """How many bands a pair at the threshold needs to share none with a probability of at most ``MISSED``."""
+    return 1 if percent >= 100 else math.ceil(math.log(MISSED) / math.log1p(-(percent / 100) ** rows))
+
+
+def signatures(docs: DataFrame, id_column: str, text_column: str, bands: int, size: int = SHINGLE_WORDS,
+               rows: int = BAND_ROWS) -> DataFrame:
     """``id``, ``n`` (set size), ``set_a``, ``set_b`` (fingerprint of the set), ``bands`` (NULL for empty sets)."""
     rng = np.random.default_rng(7)
     factor = rng.integers(0, 2**63, bands * rows, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -177,7 +183,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     repeat an id count as one document. A row whose id is NULL is kept, with a
     component only if it copies a document that has an id.
     """
-    signed = signatures(docs, id_column, text_column).checkpoint()
+    signed = signatures(docs, id_column, text_column, bands_for(percent)).checkpoint()
     key = ["set_a", "set_b", "n"]
     classes = (signed.filter("n > 0 and id is not null").groupBy(*key)
                .agg(F.min("id").alias("rep"), F.first("bands").alias("bands")).checkpoint())
