@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import (
@@ -21,6 +21,7 @@ from earshot.functions.columns import (
     utc_date,
     utc_hour,
 )
+from earshot.sources.schemas import TRACK_AUDIO_DDL, schema_of
 
 PLAY_COLUMNS = (
     "user_id", "track_id", "track_name", "artist_id", "artist_name", "artist_ids",
@@ -87,6 +88,70 @@ def latest_track_features(features: DataFrame) -> DataFrame:
     )
 
 
+# Text that counts as a value of each type; anything else is an error, never a NULL.
+_VALUE_PATTERNS = {
+    "double": r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^NaN$|^[+-]?Infinity$",
+    "bigint": r"^[+-]?[0-9]+$",
+    "timestamp": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$",
+}
+
+
+def _typed(table: DataFrame, name: str, kind: str) -> Column:
+    if table.schema[name].dataType.simpleString() == kind:
+        return F.col(name)
+    text = F.col(name).cast("string")
+    value = F.when(text.rlike(_VALUE_PATTERNS[kind]), text.try_cast(kind))
+    wrong = F.concat(F.lit(f"{name} is not a {kind}: "), text)
+    return F.when(text.isNull() | value.isNotNull(), value).otherwise(F.raise_error(wrong).cast(kind)).alias(name)
+
+
+def stage_track_features(landed: DataFrame) -> DataFrame:
+    """The feature log with its declared types, for logs that landed as text.
+
+    One row per input row, values unchanged: nothing is deduplicated or defaulted, and NULL stays NULL. Text that is
+    not a value of its column's type (a time needs ISO-8601 form, UTC unless it names an offset) stops the job.
+    Columns that already have their type pass through, so staging twice changes nothing.
+    """
+    return landed.select(*(
+        F.col(f.name).cast("string").alias(f.name) if f.dataType.simpleString() == "string" else _typed(landed, f.name, f.dataType.simpleString())
+        for f in schema_of(TRACK_AUDIO_DDL).fields))
+
+
+STAGE_TRACK_FEATURES_SQL = "SELECT * FROM track_audio"
+
+
+def track_versions(features: DataFrame) -> DataFrame:
+    """Every version of each track's audio features, with the span of time in which it held.
+
+    Fetches that bring the values of the fetch before (NULL equals NULL, NaN equals NaN) extend its version. Of several rows
+    fetched at the same time the one that is smallest on the feature columns counts, NULLs last, as in ``latest_track_features``.
+    Spans are half-open: a version ends where the next begins, and the current one has no end.
+    """
+    # Repeated rows fall together before the shuffle; a track's window then holds one row per fetch.
+    smallest = F.min(F.struct(*(x for c in FEATURE_COLUMNS for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c)))))
+    fetches = features.groupBy("track_id", "fetched_at").agg(smallest.alias("row")).select(
+        "track_id", "fetched_at", F.struct(*(F.col(f"row.{c}") for c in FEATURE_COLUMNS)).alias("values"))
+    in_order = Window.partitionBy("track_id").orderBy("fetched_at")
+    starts = fetches.withColumn("before", F.lag("values").over(in_order)).filter(~F.col("values").eqNullSafe(F.col("before")))
+    end = F.lead("fetched_at").over(in_order)
+    return starts.select(
+        "track_id", F.row_number().over(in_order).cast("bigint").alias("version"), "values.*",
+        F.col("fetched_at").alias("scd_valid_from"), end.alias("scd_valid_to"), F.lead("track_id").over(in_order).isNull().alias("is_current"))
+
+
+TRACK_VERSIONS_SQL = f"""
+WITH one AS (
+  SELECT *, row_number() OVER (PARTITION BY track_id, fetched_at ORDER BY {", ".join(f"{c} ASC NULLS LAST" for c in FEATURE_COLUMNS)}) AS rn
+  FROM track_audio),
+seen AS (SELECT *, lag([{", ".join(f"CAST({c} AS VARCHAR)" for c in FEATURE_COLUMNS)}]) OVER (PARTITION BY track_id ORDER BY fetched_at) AS earlier,
+                [{", ".join(f"CAST({c} AS VARCHAR)" for c in FEATURE_COLUMNS)}] AS now FROM one WHERE rn = 1),
+changed AS (SELECT * FROM seen WHERE now IS DISTINCT FROM earlier)
+SELECT track_id, row_number() OVER w AS version, {", ".join(FEATURE_COLUMNS)}, fetched_at AS scd_valid_from,
+       lead(fetched_at) OVER w AS scd_valid_to, lead(track_id) OVER w IS NULL AS is_current
+FROM changed WINDOW w AS (PARTITION BY track_id ORDER BY fetched_at)
+"""
+
+
 LATEST_TRACK_FEATURES_SQL = """
 SELECT track_id, danceability, energy, key, loudness, mode, speechiness, acousticness,
        instrumentalness, liveness, valence, tempo, time_signature, duration_ms, fetched_at

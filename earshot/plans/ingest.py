@@ -17,7 +17,7 @@ from __future__ import annotations
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from earshot.functions.columns import FEATURE_COLUMNS, asc_nulls_last, utc_date
@@ -42,17 +42,24 @@ def enrich_missing_features(plays: DataFrame, known_features: DataFrame, catalog
     return source.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*FEATURE_ROW_COLUMNS)
 
 
-def append_plays(plays: DataFrame, path: str) -> None:
-    """Appends play rows to the play log, partitioned by UTC play date."""
-    plays.withColumn("play_date", utc_date("played_at")).write.mode("append").partitionBy("play_date").parquet(path)
+def _append(rows: DataFrame, path: str, *partition: str) -> int:
+    """Appends ``rows`` and returns their number, counted while they are written."""
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").partitionBy(*partition).parquet(path)
+    return written.get["rows"]
 
 
-def append_track_features(features: DataFrame, path: str, now=None) -> None:
-    """Appends feature rows; with ``now``, that is when they were fetched."""
+def append_plays(plays: DataFrame, path: str) -> int:
+    """Appends play rows to the play log, partitioned by UTC play date; returns how many."""
+    return _append(plays.withColumn("play_date", utc_date("played_at")), path, "play_date")
+
+
+def append_track_features(features: DataFrame, path: str, now=None) -> int:
+    """Appends feature rows and returns how many; with ``now``, that is when they were fetched."""
     out = features
     if now is not None:
         out = out.withColumn("fetched_at", F.lit(now).cast("timestamp"))
-    out.write.mode("append").parquet(path)
+    return _append(out, path)
 
 
 def audit_rows(

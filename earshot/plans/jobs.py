@@ -60,6 +60,10 @@ def latest_track_features(spark: SparkSession, root: str) -> DataFrame:
     return staging.latest_track_features(_raw(spark, root, "track_audio"))
 
 
+def track_versions(spark: SparkSession, root: str) -> DataFrame:
+    return staging.track_versions(_raw(spark, root, "track_audio"))
+
+
 def time_features(spark: SparkSession, root: str) -> DataFrame:
     return staging.time_features(_plays(spark, root))
 
@@ -279,6 +283,11 @@ def load_extended_history(spark: SparkSession, root: str, now: str = DEFAULT_NOW
     return history.merge_histories(_raw(spark, root, "listen_events"), appended)
 
 
+def polling_gaps(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    staged = history.stage_extended_history(history.parse_extended_history(_raw(spark, root, "history_files")), now)
+    return history.polling_gaps(staged, _raw(spark, root, "listen_events"))
+
+
 # Operations and data quality
 
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from earshot.functions.columns import utc_date
 from earshot.operators.staging import DEDUP_PLAYS_SQL, PLAY_COLUMNS, dedup_plays
 from earshot.sources.payloads import is_object, is_string, parse_utc_timestamp, vget, vsub
 
@@ -67,9 +68,9 @@ def _first_nonempty_field(el: Column, fields: Sequence[str]) -> Column:
 
 
 def _to_millis(v: Column) -> Column:
-    """Numbers truncated toward zero, digit strings parsed, anything else 0."""
+    """Numbers truncated toward zero, digit strings parsed, anything else 0, numbers beyond 64 bits too."""
     s = vget(v, "$", "string")
-    as_number = vget(v, "$", "double").cast("bigint")
+    as_number = F.coalesce(vget(v, "$", "double").try_cast("bigint"), F.lit(0).cast("bigint"))
     as_int = vget(v, "$", "bigint")
     return (
         F.when(_type(v).isin(*_INTEGER_TYPES), as_int)
@@ -163,7 +164,7 @@ def parse_extended_history(files: DataFrame, by: Sequence[str] = ("user_id",)) -
         & _nonempty_string(vsub(el, "$.master_metadata_album_artist_name"))
     )
     ms_value = F.when(is_string(ms), vget(el, "$.ms_played", "string").try_cast("bigint")).otherwise(
-        vget(el, "$.ms_played", "double").cast("bigint")
+        vget(el, "$.ms_played", "double").try_cast("bigint")
     )
     return rows.filter(valid & ms_value.isNotNull()).select(
         *by,
@@ -205,7 +206,26 @@ def merge_histories(polled: DataFrame, exported: DataFrame, by: Sequence[str] =
     return dedup_plays(polled.select(*PLAY_COLUMNS).unionByName(exported.select(*PLAY_COLUMNS)), by)
 
 
-def _extended_history_sql() -> str:
+def polling_gaps(exported: DataFrame, polled: DataFrame, by: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Per listener and UTC day, how many exported plays the polled log lacks.
+
+    ``exported`` holds staged export rows. A play counts once per listener, track and second, because exports keep
+    whole seconds and overlap each other; it is matched by a polled play of the same second. Days without an exported play give no row.
+    """
+    def seconds(plays: DataFrame, is_export: bool) -> DataFrame:
+        return plays.select(*by, "track_id", F.date_trunc("second", "played_at").alias("second"), F.lit(is_export).alias("exported"))
+
+    # One grouping of both logs: repeats fall together before the shuffle, and no side is joined to the other.
+    named = exported.filter(F.coalesce("track_id", F.lit("")) != "")
+    plays = seconds(named, True).unionAll(seconds(polled, False)).groupBy(*by, "track_id", "second").agg(
+        F.max("exported").alias("exported"), F.min("exported").alias("only_exported")).filter("exported")
+    missed = F.count_if("only_exported")
+    return plays.groupBy(*by, utc_date("second").alias("listening_date")).agg(
+        F.count("*").alias("exported_plays"), F.count_if(~F.col("only_exported")).alias("matched_plays"), missed.alias("missed_plays"),
+        (missed / F.count("*")).alias("missed_share"))
+
+
+def _staged_history_sql() -> str:
     ms = "json_extract(el, '$.ms_played')"
     whole = (
         f"((json_type({ms}) IN ('BIGINT', 'UBIGINT') AND CAST({ms} AS HUGEINT) >= 0)"
@@ -213,7 +233,7 @@ def _extended_history_sql() -> str:
         f" OR (json_type({ms}) = 'VARCHAR' AND regexp_full_match(json_extract_string(el, '$.ms_played'), '[0-9]+')))"
     )
     name = "json_type(el, '$.{f}') = 'VARCHAR' AND json_extract_string(el, '$.{f}') <> ''"
-    staged = f"""
+    return f"""
 SELECT user_id, regexp_replace(json_extract_string(el, '$.spotify_track_uri'), '^spotify:track:', '') AS track_id,
        json_extract_string(el, '$.master_metadata_track_name') AS track_name, CAST(NULL AS VARCHAR) AS artist_id,
        json_extract_string(el, '$.master_metadata_album_artist_name') AS artist_name,
@@ -231,13 +251,19 @@ WHERE json_type(el) = 'OBJECT' AND json_type(el, '$.ts') = 'VARCHAR'
   AND TRY_CAST(json_extract_string(el, '$.ts') AS TIMESTAMPTZ) IS NOT NULL AND {whole}
   AND {name.format(f="master_metadata_track_name")} AND {name.format(f="master_metadata_album_artist_name")}
 """
-    merged = DEDUP_PLAYS_SQL.replace(
-        "FROM listen_events", f"FROM (SELECT * FROM listen_events UNION ALL BY NAME {staged})"
-    )
-    return merged
 
 
-LOAD_EXTENDED_HISTORY_SQL = _extended_history_sql()
+LOAD_EXTENDED_HISTORY_SQL = DEDUP_PLAYS_SQL.replace(
+    "FROM listen_events", f"FROM (SELECT * FROM listen_events UNION ALL BY NAME {_staged_history_sql()})")
+
+POLLING_GAPS_SQL = f"""
+WITH e AS (SELECT DISTINCT user_id, track_id, date_trunc('second', played_at) AS s FROM ({_staged_history_sql()}) WHERE track_id <> ''),
+p AS (SELECT DISTINCT user_id, track_id, date_trunc('second', played_at) AS s, 1 AS hit FROM listen_events),
+m AS (SELECT e.*, coalesce(hit, 0) AS hit FROM e LEFT JOIN p USING (user_id, track_id, s))
+SELECT user_id, CAST(timezone('UTC', s) AS DATE) AS listening_date, count(*) AS exported_plays, CAST(sum(hit) AS BIGINT) AS matched_plays,
+       CAST(sum(1 - hit) AS BIGINT) AS missed_plays, sum(1 - hit) / count(*) AS missed_share
+FROM m GROUP BY 1, 2
+"""
 
 
 def _bulk_history_sql() -> str:
