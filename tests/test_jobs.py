@@ -9,6 +9,7 @@ from earshot.operators import facts as facts_ops
 from earshot.operators import marts
 from earshot.plans import ingest, jobs, refresh
 from earshot.session import work_dir
+from earshot.sources.schemas import PLAYS_DDL
 from earshot.sources.tables import read_table
 from earshot.streaming import pipelines as sp
 
@@ -92,20 +93,58 @@ def test_stream_daily_refresh_equals_batch(spark, small, tmp_path):
     assert same_rows(sp.read_daily_summary(spark, f"{base}/summary"), jobs.daily_summary(spark, small))
 
 
-def test_stream_dedup_emits_each_play_once(spark, small, tmp_path):
+def _restart_after_each(parts, dst, make_query):
+    for p in parts:
+        p.repartition(3).write.mode("append").parquet(dst)
+        make_query().awaitTermination()
+
+
+def test_stream_dedup_emits_the_earliest_copy_once(spark, small, tmp_path):
     plays = read_table(spark, small, "listen_events")
     src, base = str(tmp_path / "src"), str(tmp_path)
-    handler = sp.dedup_batch_handler(spark, f"{base}/sink", 20 * 86_400_000_000)
 
-    def stream():
-        return spark.readStream.schema(plays.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    def query():
+        first = sp.first_copies(spark.readStream.schema(plays.schema).parquet(src))
+        return sp.start(first, sp.batch_writer(f"{base}/sink"), f"{base}/ckpt", mode="update")
 
-    _two_runs(_land_in_slices(plays, "loaded_at", src), src, lambda: sp.start(stream(), handler, f"{base}/ckpt"))
+    _restart_after_each(_land_in_slices(plays, "loaded_at", src), src, query)
     out = spark.read.parquet(f"{base}/sink")
     key = ["user_id", "track_id", "played_at"]
     assert out.count() == out.select(*key).distinct().count() == plays.select(*key).distinct().count()
     earliest = plays.groupBy(*key).agg(F.min("loaded_at").alias("loaded_at"))
     assert same_rows(out.select(*key, "loaded_at"), earliest)
+    assert out.select(*plays.columns).exceptAll(plays).count() == 0
+
+
+def test_stream_dedup_forgets_old_plays(spark, tmp_path):
+    """Plays made up for the test: one within the delay is kept, one that first arrives later is dropped with its copies."""
+    src, base = str(tmp_path / "src"), str(tmp_path)
+    days = [[("a", "2025-03-20")], [("b", "2025-03-10"), ("c", "2025-03-01")], [("b", "2025-03-10"), ("c", "2025-03-01"), ("d", "2025-03-21")]]
+
+    def rows(k, plays):
+        df = spark.createDataFrame([(1, t, d, f"2025-04-0{k + 1}") for t, d in plays], "user_id long, track_id string, played string, loaded string")
+        return df.select("user_id", "track_id", F.col("played").cast("timestamp").alias("played_at"), F.col("loaded").cast("timestamp").alias("loaded_at"))
+
+    def query():
+        first = sp.first_copies(spark.readStream.schema(PLAYS_DDL).parquet(src), "15 days")
+        return sp.start(first, sp.batch_writer(f"{base}/sink"), f"{base}/ckpt", mode="update")
+
+    _restart_after_each([rows(k, plays) for k, plays in enumerate(days)], src, query)
+    assert sorted(r["track_id"] for r in spark.read.schema(PLAYS_DDL).parquet(f"{base}/sink").collect()) == ["a", "b", "d"]
+
+
+def test_stream_alerts_equal_batch_after_restarts(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    runs = read_table(spark, root, "ingest_runs")
+    src, base = str(tmp_path / "src"), str(tmp_path)
+
+    def query():
+        counts = sp.failure_counts(spark.readStream.schema(runs.schema).parquet(src))
+        return sp.start(counts, sp.batch_writer(f"{base}/alerts"), f"{base}/ckpt", mode="update")
+
+    _restart_after_each(_land_in_slices(runs, "started_at", src), src, query)
+    expected = jobs.ingestion_failure_alerts(spark, root)
+    assert expected.count() > 0 and same_rows(sp.read_failure_alerts(spark, f"{base}/alerts"), expected)
 
 
 def test_stream_sessions_equal_batch(spark, small, tmp_path):
