@@ -1,11 +1,7 @@
 """Track recommendations: by stored cluster, by cosine similarity, and for cold starts.
 
-Both similarity recommenders are exact top-n searches over the catalogue run
-through ``exact_nearest``: listeners are never paired with the whole
-catalogue, only with the blocks that can hold one of their top tracks.
-Cosine similarity is ranked as distance between unit vectors
-(``|a - b|^2 = 2 - 2 cos``); a zero vector is lifted onto an extra axis so
-that it sits at cosine 0 from every profile.
+Both similarity recommenders are exact top-n searches: blocks of listeners meet blocks of
+tracks as matrices, and only each block's best few leave the task (``earshot.ml.neighbours``).
 """
 
 from __future__ import annotations
@@ -18,15 +14,19 @@ from pyspark.sql import functions as F
 
 from earshot.functions.columns import AUDIO12, CLUSTER11, latest_run_filter
 from earshot.ml.features import STANDARDIZED_TRACK_FEATURES_SQL, recent_catalog_plays
-from earshot.ml.neighbours import build_blocks, exact_nearest, exact_within
+from earshot.ml.neighbours import compare_blocks, farthest, nearest_by_cosine, nearest_by_score
 from earshot.operators.facts import TRACK_DIM_SQL
 from earshot.operators.staging import DEDUP_PLAYS_SQL, LATEST_TRACK_FEATURES_SQL, RECENT_TRACK_IDS_SQL, top_k
 
 TRACK_URI_PREFIX = "spotify:track:"
 
 
-def _norm(cols: Sequence[str], prefix: str = "") -> Column:
-    return F.sqrt(reduce(lambda a, b: a + b, [F.col(f"{prefix}{c}") ** 2 for c in cols]))
+# Scores keep four decimals.
+SCORE_STEP = 1e-4
+
+
+def _id_columns(table: DataFrame, by: Sequence[str]) -> str:
+    return ", ".join(f"{c} {table.schema[c].dataType.simpleString()}" for c in by)
 
 
 def cluster_labels(cluster_runs: DataFrame, run_id: str | None = None) -> DataFrame:
@@ -58,8 +58,7 @@ FROM f ORDER BY cluster_id LIMIT 10
 
 def recommend_by_cluster(
     recent: DataFrame, labels: DataFrame, scaled: DataFrame, n: int = 10, cols: Sequence[str] = CLUSTER11,
-    by: Sequence[str] = ("user_id",), n_blocks: int = 16, recent_limit: int = 100,
-    cold_labels: DataFrame | None = None,
+    by: Sequence[str] = ("user_id",), cold_labels: DataFrame | None = None,
 ) -> DataFrame:
     """Unheard tracks of the listener's most common recent cluster, nearest the recent taste centre.
 
@@ -78,21 +77,16 @@ def recommend_by_cluster(
         F.min_by("cluster_id", F.struct(-F.col("_n"), F.col("cluster_id"))).alias("cluster_id")
     )
     centre = known.groupBy(*by).agg(*[F.avg(c).alias(c) for c in cols])
-    queries = target.join(centre, list(by)).checkpoint()
-    index = build_blocks(points, cols, group=("cluster_id",), n_blocks=n_blocks)
-    exclude = recent.select(*by, "track_id")
-    top, far = exact_nearest(queries, by, index, n, exclude, recent_limit, with_farthest=True)
-    far = far.checkpoint()
-    maxd = F.when(F.col("max_distance") > 0, F.col("max_distance")).otherwise(F.lit(1.0))
-    score = F.round(1.1 - F.col("distance") / maxd, 4)
-    # Scores are ranked after rounding, so every candidate whose rounded score
-    # ties the n-th one competes on track_id: fetch them with a range query.
-    nth = top.join(far, list(by)).groupBy(*by).agg(F.min(score).alias("_s_n"), F.first(maxd).alias("_maxd"))
-    reach = queries.join(nth, list(by)).withColumn(
-        "_reach", (1.1 - F.col("_s_n") + 0.00005) * F.col("_maxd") * (1 + 1e-12)
-    )
-    ties = exact_within(reach, by, index, "_reach", exclude)
-    scored = ties.join(far, list(by)).select(*by, "track_id", score.alias("score"))
+    heard = recent.groupBy(*by).agg(F.collect_set("track_id").alias("excluded"))
+    queries = target.join(centre, list(by)).join(heard, list(by)).checkpoint()
+    ids = _id_columns(queries, by)
+    group = ("cluster_id",)
+    far = compare_blocks(queries, points, farthest(cols, by), f"{ids}, max_distance double", group, by)
+    scale = far.groupBy(*by).agg(F.max("max_distance").alias("scale")).withColumn("scale", F.when(F.col("scale") > 0, F.col("scale")).otherwise(1.0))
+    scaled_queries = queries.join(scale, list(by)).checkpoint()
+    near = compare_blocks(scaled_queries, points, nearest_by_score(cols, by, n, SCORE_STEP), f"{ids}, track_id string, distance double", group, by)
+    scored = near.join(scaled_queries.select(*by, "scale"), list(by)).select(
+        *by, "track_id", F.round(1.1 - F.col("distance") / F.col("scale"), 4).alias("score"))
     ranked = top_k(scored, by, [F.col("score").desc(), F.col("track_id").asc()], n)
     recs = ranked.join(labels, "track_id").select(*by, "rank", "track_id", "cluster_id", "score")
     cold = cold_start_recommendations(labels if cold_labels is None else cold_labels, n)
@@ -103,7 +97,7 @@ def recommend_by_cluster(
 
 def recommend_cosine(
     plays: DataFrame, catalog: DataFrame, tracks: DataFrame | None = None, n: int = 10,
-    by: Sequence[str] = ("user_id",), cols: Sequence[str] = AUDIO12, recent_limit: int = 100, n_blocks: int = 32,
+    by: Sequence[str] = ("user_id",), cols: Sequence[str] = AUDIO12, recent_limit: int = 100,
 ) -> DataFrame:
     """Nearest catalogue tracks by cosine to the mean vector of each listener's recent plays.
 
@@ -115,34 +109,16 @@ def recommend_cosine(
         return plays.select(*by, F.lit(None).cast("bigint").alias("rank"), F.lit(None).cast("string").alias("track_id"),
                             F.lit(None).cast("string").alias("track_name"), F.lit(None).cast("double").alias("score")).limit(0)
     recent = recent_catalog_plays(plays, catalog, recent_limit, by)
-    profile = recent.join(catalog, "track_id").groupBy(*by).agg(*[F.avg(c).alias(c) for c in cols])
-    pn = _norm(cols)
-    q = profile.select(
-        *by, *[F.when(pn > 0, F.col(c) / pn).otherwise(F.lit(0.0)).alias(c) for c in cols], F.lit(0.0).alias("_zero"),
-        *[F.col(c).alias(f"raw_{c}") for c in cols],
-    )
-    cn = _norm(cols)
-    unit = catalog.select(
-        "track_id", *[F.when(cn > 0, F.col(c) / cn).otherwise(F.lit(0.0)).alias(c) for c in cols],
-        F.when(cn > 0, F.lit(0.0)).otherwise(F.lit(1.0)).alias("_zero"),
-    )
-    dims = [*cols, "_zero"]
-    index = build_blocks(unit, dims, n_blocks=n_blocks)
-    exclude = recent.select(*by, "track_id").distinct()
-    top, _ = exact_nearest(q.select(*by, *dims), by, index, n, exclude, recent_limit)
-    # Exact cosine for the selected tracks, from the raw vectors.
-    prof = q.select(*by, *[f"raw_{c}" for c in cols])
-    cand = top.join(prof, list(by)).join(catalog, "track_id")
-    dot = reduce(lambda a, b: a + b, [F.col(c) * F.col(f"raw_{c}") for c in cols])
-    den = _norm(cols) * _norm(cols, "raw_")
-    cos = F.when(den > 0, dot / den).otherwise(F.lit(0.0))
-    scored = cand.select(*by, "track_id", cos.alias("_cos"))
-    ranked = top_k(scored, by, [F.col("_cos").desc(), F.col("track_id").asc()], n)
+    profile = recent.join(catalog, "track_id").groupBy(*by).agg(
+        *[F.avg(c).alias(c) for c in cols], F.collect_set("track_id").alias("excluded"))
+    best = compare_blocks(profile, catalog.select("track_id", *cols), nearest_by_cosine(cols, by, n),
+                          f"{_id_columns(profile, by)}, track_id string, cosine double", query_id=by)
+    ranked = top_k(best, by, [F.col("cosine").desc(), F.col("track_id").asc()], n)
     names = (tracks.select("track_id", "track_name") if tracks is not None
              else catalog.select("track_id", F.lit(None).cast("string").alias("track_name")))
     return ranked.join(names, "track_id", "left").select(
         *by, "rank", "track_id", F.coalesce(F.col("track_name"), F.lit("Unknown")).alias("track_name"),
-        F.round(F.least(F.greatest(F.col("_cos"), F.lit(0.0)), F.lit(1.0)), 4).alias("score"),
+        F.round(F.least(F.greatest(F.col("cosine"), F.lit(0.0)), F.lit(1.0)), 4).alias("score"),
     )
 
 

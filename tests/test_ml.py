@@ -10,7 +10,7 @@ import pytest
 from earshot.functions.columns import AUDIO12, CLUSTER11
 from earshot.ml import classifier, clustering, forecast, recommend
 from earshot.ml import features as mf
-from earshot.ml.neighbours import build_blocks, exact_nearest
+from earshot.ml import neighbours
 from earshot.plans import jobs
 
 
@@ -109,7 +109,7 @@ def test_cluster_scores_example(spark):
                                 "track_id string, cluster_id bigint, x double")
     recent = spark.createDataFrame([(1, 1, "r")], "user_id bigint, rank bigint, track_id string")
     recs = recommend.recommend_by_cluster(recent, pts.select("track_id", "cluster_id"), pts.select("track_id", "x"),
-                                          cols=["x"], n_blocks=2).orderBy("rank").collect()
+                                          cols=["x"]).orderBy("rank").collect()
     assert [(r.track_id, r.score) for r in recs] == [("c1", 0.85), ("c2", 0.6), ("c3", 0.1)]
 
 
@@ -128,26 +128,38 @@ def test_cosine_example(spark):
                                 "track_id string, a double, b double")
     z = mf.standardize(cat, ["a", "b"])
     plays = spark.createDataFrame([(1, "t1", dt.datetime(2024, 1, 1))], "user_id bigint, track_id string, played_at timestamp")
-    recs = recommend.recommend_cosine(plays, z, cols=["a", "b"], n_blocks=2).orderBy("rank").collect()
+    recs = recommend.recommend_cosine(plays, z, cols=["a", "b"]).orderBy("rank").collect()
     assert [(r.track_id, r.score) for r in recs] == [("t2", 1.0), ("t3", 0.0)]
 
 
-@pytest.mark.parametrize("k", [1, 5])
-def test_exact_nearest_equals_brute_force(spark, k):
+@pytest.mark.parametrize("n", [1, 5, 400])
+def test_block_searches_equal_brute_force(spark, monkeypatch, n):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 7)
+    monkeypatch.setattr(neighbours, "POINT_BLOCK", 90)
     rng = np.random.default_rng(7)
-    pts = pd.DataFrame(rng.normal(size=(300, 3)), columns=["x", "y", "z"])
-    pts["track_id"] = [f"p{i:03d}" for i in range(300)]
-    qs = pd.DataFrame(rng.normal(size=(20, 3)), columns=["x", "y", "z"])
-    qs["user_id"] = range(20)
-    index = build_blocks(spark.createDataFrame(pts), ["x", "y", "z"], n_blocks=12)
-    top, far = exact_nearest(spark.createDataFrame(qs), ["user_id"], index, k, with_farthest=True)
-    got = top.toPandas().sort_values(["user_id", "rank"])
-    fars = far.toPandas().set_index("user_id").max_distance
-    for _, q in qs.iterrows():
-        d = np.sqrt(((pts[["x", "y", "z"]].values - q[["x", "y", "z"]].values.astype(float)) ** 2).sum(1))
-        order = np.lexsort((pts.track_id.values, d))[:k]
-        assert list(got[got.user_id == q.user_id].track_id) == list(pts.track_id.values[order])
-        assert fars[q.user_id] == pytest.approx(d.max())
+    x = np.concatenate([rng.normal(size=(300, 3)), np.zeros((5, 3)), np.tile([[1.0, 2.0, 3.0]], (20, 1))])  # zero and repeated vectors
+    ids = np.array([f"p{i:03d}" for i in rng.permutation(len(x))])
+    q = np.concatenate([rng.normal(size=(19, 3)), np.zeros((1, 3))])
+    heard = [[str(t) for t in ids[k * 3:k * 5]] + ["gone"] for k in range(20)]
+    points = spark.createDataFrame([(str(t), *map(float, v)) for t, v in zip(ids, x)], "track_id string, x double, y double, z double")
+    queries = spark.createDataFrame([(k, *map(float, v), heard[k], 1.0) for k, v in enumerate(q)],
+                                    "user_id long, x double, y double, z double, excluded array<string>, scale double")
+    cols, by = ["x", "y", "z"], ["user_id"]
+    best = neighbours.compare_blocks(queries, points, neighbours.nearest_by_cosine(cols, by, n), "user_id long, track_id string, cosine double").toPandas()
+    near = neighbours.compare_blocks(queries, points, neighbours.nearest_by_score(cols, by, n, 1e-4), "user_id long, track_id string, distance double").toPandas()
+    far = neighbours.compare_blocks(queries, points, neighbours.farthest(cols, by), "user_id long, max_distance double").toPandas()
+    for k in range(20):
+        free = ~np.isin(ids, heard[k])
+        size = np.linalg.norm(x, axis=1) * np.linalg.norm(q[k])
+        cosine = np.where(size > 0, x @ q[k] / np.where(size > 0, size, 1), 0).round(12)
+        order = [i for i in np.lexsort((ids, -cosine)) if free[i]][:n]
+        got = best[best.user_id == k].assign(c=lambda t: -t.cosine.round(12)).sort_values(["c", "track_id"])
+        assert list(got.track_id)[:n] == list(ids[order])
+        distance = np.sqrt(((x - q[k]) ** 2).sum(1))
+        wanted = {ids[i] for i in np.lexsort((ids, distance.round(4))) if free[i]}
+        nearest = [ids[i] for i in np.lexsort((ids, distance.round(4))) if free[i]][:n]
+        assert set(nearest) <= set(near[near.user_id == k].track_id) <= wanted
+        assert far[far.user_id == k].max_distance.max() == pytest.approx(distance[free].max())
 
 
 def test_taste_profiles_use_catalogue_scaling(spark, data_dir):
