@@ -23,34 +23,55 @@ def test_dbscan_and_silhouette_example(spark):
     assert (m.n_clusters, m.n_noise, m.n_samples, m.silhouette_score) == (2, 1, 7, 0.8928)
 
 
-def test_dbscan_matches_brute_force(spark, data_dir):
-    scaled = jobs.standardized_track_features(spark, os.path.join(data_dir, "sf0.01")).checkpoint()
-    cols = ["danceability", "energy", "valence"]
-    got = {r.track_id: r.cluster_id for r in clustering.dbscan_tracks(scaled, cols, eps=0.5, min_samples=3).collect()}
-    pdf = scaled.select("track_id", *cols).toPandas().sort_values("track_id").reset_index(drop=True)
-    x = pdf[cols].values
+def brute_dbscan(ids, x, eps, min_samples):
+    """Labels by track id, over the whole distance matrix."""
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(-1))
-    core = (d <= 0.5).sum(1) >= 3
+    core = (d <= eps).sum(1) >= min_samples
     comp = -np.ones(len(x), dtype=int)
-    label_of = {}
-    for i in range(len(x)):
+    for i in np.argsort(ids):
         if core[i] and comp[i] < 0:
             stack, comp[i] = [i], i
             while stack:
-                j = stack.pop()
-                for k in np.where((d[j] <= 0.5) & core & (comp < 0))[0]:
+                for k in np.where((d[stack.pop()] <= eps) & core & (comp < 0))[0]:
                     comp[k] = i
                     stack.append(k)
-    firsts = sorted({pdf.track_id[c] for c in comp if c >= 0})
-    label_of = {t: n for n, t in enumerate(firsts)}
-    expect = {}
-    for i in range(len(x)):
-        if core[i]:
-            expect[pdf.track_id[i]] = label_of[pdf.track_id[comp[i]]]
-        else:
-            near = [label_of[pdf.track_id[comp[k]]] for k in np.where((d[i] <= 0.5) & core)[0]]
-            expect[pdf.track_id[i]] = min(near) if near else -1
-    assert got == expect
+    number = {t: n for n, t in enumerate(sorted({ids[c] for c in comp if c >= 0}))}
+    label = np.array([number[ids[c]] if c >= 0 else -1 for c in comp])
+    for i in np.where(~core)[0]:
+        near = label[(d[i] <= eps) & core]
+        label[i] = min(near) if len(near) else -1
+    return dict(zip(ids, label.tolist())), d
+
+
+def test_dbscan_matches_brute_force(spark, data_dir):
+    scaled = jobs.standardized_track_features(spark, os.path.join(data_dir, "sf0.01")).checkpoint()
+    for cols, eps in ((["danceability", "energy", "valence"], 0.5), (list(CLUSTER11), 2.0)):
+        got = {r.track_id: r.cluster_id for r in clustering.dbscan_tracks(scaled, cols, eps=eps, min_samples=3).collect()}
+        pdf = scaled.select("track_id", *cols).toPandas()
+        assert got == brute_dbscan(pdf.track_id.to_numpy(object), pdf[cols].to_numpy(), eps, 3)[0]
+
+
+def test_dense_cells_repeated_tracks_and_silhouette(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 60)
+    monkeypatch.setattr(neighbours, "POINT_BLOCK", 70)
+    monkeypatch.setattr(clustering, "POINT_BLOCK", 70)  # the large clusters are spread over blocks, the small ones are not
+    rng = np.random.default_rng(3)
+    x = np.concatenate([rng.normal(c, s, size=(n, 2)) for c, s, n in ((0, 0.1, 80), (2, 0.3, 60), (4, 0.05, 8), (-3, 0.02, 5), (8, 3, 30))]
+                       + [np.tile([[0.01, 0.02]], (70, 1)), np.tile([[6.0, -6.0]], (3, 1))])
+    ids = np.array([f"t{k:03d}" for k in rng.permutation(len(x))], object)
+    points = spark.createDataFrame([(t, *map(float, v)) for t, v in zip(ids, x)], "track_id string, x double, y double")
+    labels = clustering.dbscan_tracks(points, ["x", "y"], eps=0.3, min_samples=4).checkpoint()
+    expected, d = brute_dbscan(ids, x, 0.3, 4)
+    assert {r.track_id: r.cluster_id for r in labels.collect()} == expected
+    label = np.array([expected[t] for t in ids])
+    widths = []
+    for i in np.where(label >= 0)[0]:
+        mean = {c: d[i][label == c].sum() / max((label == c).sum() - (c == label[i]), 1) for c in set(label) - {-1}}
+        a, b = mean.pop(label[i]), min(mean.values())
+        widths.append((b - a) / max(a, b))
+    m = clustering.cluster_metrics(labels, points, ["x", "y"]).first()
+    assert (m.n_clusters, m.n_noise, m.n_samples) == (len(set(label) - {-1}), (label == -1).sum(), len(x))
+    assert m.silhouette_score == pytest.approx(np.mean(widths), abs=6e-5)
 
 
 def test_kmeans_is_a_stable_partition(spark, data_dir):
