@@ -17,6 +17,7 @@ from earshot.ml.features import STANDARDIZED_TRACK_FEATURES_SQL, recent_catalog_
 from earshot.ml.neighbours import compare_blocks, farthest, nearest_by_cosine, nearest_by_score
 from earshot.operators.facts import TRACK_DIM_SQL
 from earshot.operators.staging import DEDUP_PLAYS_SQL, LATEST_TRACK_FEATURES_SQL, RECENT_TRACK_IDS_SQL, top_k
+from earshot.session import materialize
 
 TRACK_URI_PREFIX = "spotify:track:"
 
@@ -109,8 +110,8 @@ def recommend_cosine(
         return plays.select(*by, F.lit(None).cast("bigint").alias("rank"), F.lit(None).cast("string").alias("track_id"),
                             F.lit(None).cast("string").alias("track_name"), F.lit(None).cast("double").alias("score")).limit(0)
     recent = recent_catalog_plays(plays, catalog, recent_limit, by)
-    profile = recent.join(catalog, "track_id").groupBy(*by).agg(
-        *[F.avg(c).alias(c) for c in cols], F.collect_set("track_id").alias("excluded"))
+    profile = materialize(recent.join(catalog, "track_id").groupBy(*by).agg(
+        *[F.avg(c).alias(c) for c in cols], F.collect_set("track_id").alias("excluded")), "profiles")
     best = compare_blocks(profile, catalog.select("track_id", *cols), nearest_by_cosine(cols, by, n),
                           f"{_id_columns(profile, by)}, track_id string, cosine double", query_id=by)
     ranked = top_k(best, by, [F.col("cosine").desc(), F.col("track_id").asc()], n)

@@ -73,7 +73,10 @@ def sessionize(spark: SparkSession, root: str) -> DataFrame:
 
 
 def listening_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _facts(spark, root)
+    """Writes the fact, partitioned by play date, and returns the stored table."""
+    path = f"{work_dir(spark, 'fact')}/listening_facts"
+    refresh.write_facts(_facts(spark, root), path)
+    return refresh.read_facts(spark, path).drop(refresh.FACT_PARTITION)
 
 
 def track_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -315,6 +318,13 @@ def run_quality_checks(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -
     return quality.run_quality_checks(quality_check_rows(spark, root, now))
 
 
+def enforce_quality(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
+    """The scheduled run of the checks: returns their report, or fails the run and names every check with violations."""
+    report = run_quality_checks(spark, root, now).checkpoint()
+    quality.assert_quality(report)
+    return report
+
+
 def ingestion_failure_alerts(spark: SparkSession, root: str) -> DataFrame:
     return quality.ingestion_failure_alerts(_raw(spark, root, "ingest_runs"))
 

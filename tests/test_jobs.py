@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import facts as facts_ops
-from earshot.operators import marts
+from earshot.operators import marts, quality
 from earshot.plans import ingest, jobs, refresh
 from earshot.session import work_dir
-from earshot.sources.schemas import PLAYS_DDL
+from earshot.sources.schemas import METRIC_RUNS_DDL, PLAYS_DDL, TRACK_AUDIO_DDL, schema_of
 from earshot.sources.tables import read_table
 from earshot.streaming import pipelines as sp
 
@@ -58,6 +58,28 @@ def test_incremental_merge_equals_rebuild(spark, odd, tmp_path):
     assert same_rows(merged, facts_ops.listening_facts(plays, features))
 
 
+def _files(path):
+    return {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path) if d.startswith("play_date=")}
+
+
+def test_merges_rewrite_only_touched_dates_and_bring_refetched_features(spark, small, tmp_path):
+    plays, features = read_table(spark, small, "listen_events"), read_table(spark, small, "track_audio")
+    path = str(tmp_path / "facts")
+    late = F.to_date("played_at") >= "2025-06-20"
+    refresh.write_facts(facts_ops.listening_facts(plays.filter(~late), features), path)
+    before = _files(path)
+    refresh.merge_new_plays(spark, path, plays.filter(late & (F.col("user_id") % 2 == 0)), features)
+    middle = _files(path)
+    assert all(middle[d] == before[d] for d in before if d < "play_date=2025-06-15")
+    # Half of the tracks are fetched again with another length, and the rest of the plays arrives.
+    newer = features.filter(F.crc32("track_id") % 2 == 0).withColumns({"fetched_at": F.lit("2025-07-05").cast("timestamp"), "duration_ms": F.lit(1).cast("long")})
+    both = features.unionByName(newer)
+    merged = refresh.merge_new_plays(spark, path, plays.filter(late & (F.col("user_id") % 2 == 1)), both, features_since="2025-07-04").drop("play_date")
+    assert same_rows(merged, facts_ops.listening_facts(plays, both))
+    bounds = spark.read.parquet(f"{path}_sessions").select("user_id", "session_start_ts", "session_end_ts").distinct()
+    assert same_rows(bounds, merged.select(*bounds.columns).distinct())
+
+
 def _land_in_slices(df, col, dst, n=4):
     cuts = df.select(F.unix_micros(col).alias("t")).approxQuantile("t", [i / n for i in range(1, n)], 0.0)
     bounds = [None, *cuts, None]
@@ -263,3 +285,27 @@ def test_ingestion_audits_each_payload_and_returns_its_own_rows(spark, data_dir)
     assert runs.count() == 2 * payloads.count() == runs.select("run_id").distinct().count()
     features = spark.read.parquet(paths[1])
     assert features.filter("fetched_at <> timestamp '2025-07-01 00:00:00'").count() == 0
+
+
+def test_a_failed_check_fails_the_run(spark, data_dir, tmp_path):
+    """Small tables with planted violations: a negative length, an unknown model type, a play from the future."""
+    source, root = os.path.join(data_dir, "sf0.001"), str(tmp_path / "tables")
+    clean = {
+        "listen_events": read_table(spark, source, "listen_events").filter("played_at < '2025-06-30'").limit(50),
+        "cluster_runs": read_table(spark, source, "cluster_runs").limit(5),
+        "metric_runs": read_table(spark, source, "metric_runs").filter("model_type = 'cluster'").limit(2),
+    }
+    tracks = clean["listen_events"].select("track_id").distinct()
+    rest = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema_of(TRACK_AUDIO_DDL) if f.name not in ("track_id", "duration_ms", "fetched_at")]
+    clean["track_audio"] = tracks.select("track_id", F.lit(60_000).cast("long").alias("duration_ms"), F.lit("2025-01-01").cast("timestamp").alias("fetched_at"), *rest)
+    for name, table in clean.items():
+        table.coalesce(1).write.parquet(f"{root}/{name}.parquet")
+    assert {r["status"] for r in jobs.enforce_quality(spark, root).collect()} == {"pass"}
+    spark.createDataFrame([("guess", "x", 1.0, "r", None)], METRIC_RUNS_DDL).write.mode("append").parquet(f"{root}/metric_runs.parquet")
+    late = clean["listen_events"].limit(1).withColumn("played_at", F.lit("2026-01-01").cast("timestamp")).checkpoint()
+    late.write.mode("append").parquet(f"{root}/listen_events.parquet")
+    clean["track_audio"].withColumns({"duration_ms": F.lit(-60_000).cast("long"), "fetched_at": F.lit("2025-02-01").cast("timestamp")}).checkpoint() \
+        .write.mode("append").parquet(f"{root}/track_audio.parquet")
+    with pytest.raises(quality.QualityCheckFailed) as failure:
+        jobs.enforce_quality(spark, root)
+    assert str(failure.value).endswith("daily_minutes_non_negative, daily_minutes_range, model_type_accepted, plays_not_future")
