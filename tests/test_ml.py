@@ -4,13 +4,11 @@ import datetime as dt
 import os
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from earshot.functions.columns import AUDIO12, CLUSTER11
-from earshot.ml import classifier, clustering, forecast, recommend
+from earshot.ml import classifier, clustering, forecast, neighbours, recommend
 from earshot.ml import features as mf
-from earshot.ml import neighbours
 from earshot.plans import jobs
 
 
