@@ -17,6 +17,8 @@ GAPS = " \t\n\x0b\f\r"
 BATCH_ROWS = 1000
 # A table joined by broadcast has at most this many rows of a few numbers (under 50 MB).
 BROADCAST_ROWS = 1_000_000
+# A table of texts is broadcast up to this size.
+BROADCAST_BYTES = 32 << 20
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,6 +39,12 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", most: i
     return big.join(F.broadcast(small) if small.limit(most + 1).count() <= most else small, on, how)
 
 
+def join_texts(big: DataFrame, small: DataFrame, on, words: str) -> DataFrame:
+    """Joins a stored table with the word lists ``words``: by broadcast while all of them are small, else by a shuffle."""
+    size = small.agg(F.sum(F.octet_length(F.array_join(words, "")) + 16 * F.size(words) + 100)).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= BROADCAST_BYTES else small, on)
+
+
 def join_rows(left: DataFrame, right: DataFrame, names: list[str], how: str = "left") -> DataFrame:
     """Joins on the named columns with NULL equal to NULL, so rows without an id are not lost."""
     right = right.withColumnsRenamed({n: f"right_{n}" for n in names})

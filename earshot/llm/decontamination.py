@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from earshot.llm.common import ascii_lower, join_rows, join_small, load
+from earshot.llm.common import ascii_lower, join_rows, join_small, join_texts, load
 from earshot.session import materialize
 
 WINDOW_WORDS = 13
@@ -114,7 +114,7 @@ def contamination(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
         "id", "text_hash", "item_key", (F.col("place") - F.col("at")).alias("shift")).distinct()
 
     item_words = materialize(items.select("item_key", "item", F.transform("words", ascii_lower).alias("item_words")), "item-words")
-    pairs = join_small(aligned, item_words, "item_key")
+    pairs = join_texts(aligned, item_words, "item_key", "item_words")
     pairs = join_rows(pairs, texts.select("id", "text_hash", "words"), ["id", "text_hash"], "inner")
     start, skip = F.greatest("shift", F.lit(0)), F.greatest(-F.col("shift"), F.lit(0))
     length = F.least(F.size("words") - start, F.size("item_words") - skip)

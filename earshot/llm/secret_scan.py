@@ -19,6 +19,8 @@ from earshot.llm.common import ascii_lower, join_rows, load
 
 GAP = "\0"
 MOST_CLAUSES = 64
+# Matches whose places are added up together.
+BLOCK = 128
 
 
 @dataclass(frozen=True)
@@ -83,21 +85,44 @@ def trigram_clauses(pattern: str) -> list[frozenset[str]]:
     return sorted((c for c in clauses if not any(o < c for o in clauses)), key=sorted)
 
 
+def _let(value: Column, body) -> Column:
+    """``body`` of ``value``, which is computed once however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(sizes: Column) -> Column:
+    """The sum of all elements before each one, and of all as the last."""
+    return F.aggregate(sizes, F.array(F.lit(0)), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+
+
+def _before(sizes: Column) -> Column:
+    """The sum of all elements before each one, block by block, so that long arrays are not copied for each element."""
+    def joined(blocks: Column) -> Column:
+        totals = _running(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return _let(totals, lambda t: F.flatten(F.transform(blocks, lambda b, k: F.transform(
+            F.slice(b, 1, F.size(b) - 1), lambda x: x + F.get(t, k)))))
+
+    return _let(sizes, lambda s: _let(F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(s) / BLOCK).cast("int")),
+        lambda k: _running(F.slice(s, k * BLOCK + 1, BLOCK))), joined))
+
+
 def _spans(text: Column, rule: Rule) -> Column:
-    """Array of (start, end, kind) of a rule's matches in code points."""
+    """Array of (start, end) of a rule's matches in code points."""
     pattern = F.lit(rule.pattern)
     between, found = F.split(text, rule.pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0))
     tested = F.regexp_extract_all(text, pattern, F.lit(rule.group))
     steps = F.zip_with(F.slice(between, 1, F.size(found)), F.arrays_zip(found.alias("a"), tested.alias("b")),
                        lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m["a"]).alias("size"), F.length(m["b"]).alias("tested")))
 
-    def place(done: Column, step: Column) -> Column:
-        start = F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + step["gap"]
-        return F.concat(done, F.array(F.struct(start.alias("start"), (start + step["size"]).alias("end"), step["tested"].alias("tested"))))
+    def placed(steps: Column) -> Column:
+        before = _before(F.transform(steps, lambda s: s["gap"] + s["size"]))
+        spans = F.zip_with(steps, before, lambda s, at: F.struct(
+            (at + s["gap"]).alias("start"), (at + s["gap"] + s["size"]).alias("end"), s["tested"].alias("tested")))
+        return F.transform(F.filter(spans, lambda s: s["tested"] >= rule.least),
+                           lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
 
-    placed = F.aggregate(steps, F.array().cast("array<struct<start:int,end:int,tested:int>>"), place)
-    return F.transform(F.filter(placed, lambda s: s["tested"] >= rule.least),
-                       lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+    return _let(steps, placed)
 
 
 def candidates(docs: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:

@@ -4,8 +4,8 @@ Features are the words of a text and their first letters, hashed; each counts on
 text. One weight per feature is shared by all grades: with f the sum of a
 text's weights, P(grade >= k) = sigmoid(f - cut_k) for ascending cuts. The result is the expected grade.
 
-Labels only say toxic or not. Toxic texts are graded 1 to ``GRADES`` by the share
-of their words that are telling, cut at quantiles of the training texts.
+Labels only say toxic or not. Toxic texts are graded 1 to ``GRADES`` by how
+many telling words they hold, cut at quantiles of the training texts.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from earshot.llm.text_arrays import chunks, span_hash, words
 GRADES = 3
 SLOTS = 1 << 18
 PREFIXES = (3, 4, 5)
-# Labelled texts used for fitting, and features that get a weight. Both bound what reaches the driver.
+# Labelled texts used for fitting; this and the slots bound what reaches the driver.
 TRAINING_TEXTS = 20_000
-SELECTED = 4096
 MIN_TEXTS = 5
+# Features get a weight if their log-odds differ from 0 by so many standard errors, and by 1 at least.
+LEAST_ERRORS = 3.0
 
 
 def _features(column: pa.Array, wanted: np.ndarray | None = None):
@@ -58,15 +59,15 @@ def _select(train: DataFrame) -> dict[int, float]:
     odds = F.log((F.col("toxic") + 0.5) / (texts[1] + 1)) - F.log((F.col("clean") + 0.5) / (texts[0] + 1))
     rows = (train.select("text", "toxic").mapInArrow(count, "slot long, clean double, toxic double")
             .groupBy("slot").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-            .filter(F.col("clean") + F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds).filter(F.abs("odds") > 1)
-            .orderBy(F.abs(F.col("odds")) * F.sqrt(F.col("clean") + F.col("toxic")), ascending=False).limit(SELECTED))
+            .filter(F.col("clean") + F.col("toxic") >= MIN_TEXTS).withColumn("odds", odds)
+            .filter((F.abs("odds") > 1) & (F.abs("odds") > LEAST_ERRORS * F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)))))
     return {r["slot"]: r["odds"] for r in rows.collect()}
 
 
-def _fit(rows: list[tuple[list[int], int]], slots: int, odds: np.ndarray, steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and ascending cuts by gradient steps on the ordinal likelihood."""
-    text = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    slot = np.array([s for r in rows for s in r[0]], np.int64)
+def _fit(rows: list[tuple[bytes, int]], slots: int, odds: np.ndarray, steps: int = 1000) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and ascending cuts by gradient steps on the ordinal likelihood; a row holds its slots as 32-bit numbers."""
+    text = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[0]) // 4 for r in rows])
+    slot = np.frombuffer(b"".join(r[0] for r in rows), np.int32)
     telling = np.bincount(text[odds[slot] > 2], minlength=len(rows)).astype(float)
     toxic = np.array([r[1] for r in rows]) > 0
     edges = np.quantile(telling[toxic], np.arange(1, GRADES) / GRADES)
@@ -106,18 +107,18 @@ def severity_model(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
         return weights, np.full(GRADES, np.inf)
     wanted = np.zeros(SLOTS, bool)
     wanted[list(odds)] = True
-    place = np.zeros(SLOTS, np.int64)
+    place = np.zeros(SLOTS, np.int32)
     place[sorted(odds)] = np.arange(len(odds))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def selected(texts: pa.Array) -> pa.Array:
-        rows: list = [[]] * len(texts)
+        rows = [b""] * len(texts)
         for lo, hi, text, slot in _features(texts, wanted):
             at = np.searchsorted(text, np.arange(hi - lo + 1))
-            rows[lo:hi] = np.split(place[slot], at[1:-1])
-        return pa.array(rows, pa.list_(pa.int32()))
+            rows[lo:hi] = [x.tobytes() for x in np.split(place[slot], at[1:-1])]
+        return pa.array(rows, pa.binary())
 
-    rows = [(r[0], r[1]) for r in train.select(selected("text"), "toxic").collect()]
+    rows = [(bytes(r[0]), r[1]) for r in train.select(selected("text"), "toxic").collect()]
     weight, cuts = _fit(rows, len(odds), np.array([odds[s] for s in sorted(odds)]))
     weights[sorted(odds)] = weight
     return weights, cuts
