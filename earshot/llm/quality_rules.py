@@ -5,7 +5,8 @@ covariance determinant estimate is the mean and covariance of the most tightly p
 half of its distinct vectors: starting from those closest to the medians, the closest
 half is taken again until the determinant no longer falls. Texts far from it in Mahalanobis distance are rejected.
 Junk can therefore not widen the limits that it is measured against, and copies of a text weigh no more than the text.
-A group with too few distinct vectors is measured against its language, or else against the whole table.
+Each covariance is scaled by how far the group's middle vector lies from the centre, so one limit fits narrow and wide groups.
+The estimate of a source is drawn towards that of its language, and that towards the whole table's: the more, the fewer distinct vectors it has.
 """
 
 from __future__ import annotations
@@ -24,9 +25,14 @@ STATS = ("word_length", "symbols", "dup_lines", "repeats")
 # Smallest standard deviation of each statistic; some are constant in clean text.
 FLOOR = {"word_length": 0.05, "symbols": 0.02, "dup_lines": 0.05, "repeats": 0.05}
 CORE_SHARE = 0.5
-# Ten distinct vectors for each statistic.
-MIN_VECTORS = 10 * len(STATS)
-CUTOFF = 20.0
+# Squared distance within which half of a normal distribution of as many dimensions as STATS lies.
+MIDDLE = 3.357
+# A parent's estimate counts like so many distinct vectors: ten for each statistic.
+PARENT_VECTORS = 10 * len(STATS)
+# Shares are taken as if so many ordinary words followed: one repeated line says little about a short text.
+ORDINARY_WORDS = 100
+# In standard deviations. Each statistic can pass it alone, whatever the others are.
+CUTOFF = 12.0
 GROUP = ["lang", "source"]
 
 
@@ -62,12 +68,12 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _vector(df: DataFrame) -> DataFrame:
-    n = F.greatest(F.col("n_words"), F.lit(1))
+    n, smoothed = F.greatest(F.col("n_words"), F.lit(1)), F.col("n_words") + ORDINARY_WORDS
     return df.withColumns({
         "word_length": F.log(F.greatest(F.col("word_chars"), F.lit(1)) / n),
-        "symbols": F.sqrt(F.col("n_symbols") / n),
-        "dup_lines": F.sqrt(F.col("n_dup_lines") / n),
-        "repeats": F.sqrt(F.col("n_repeat_words") / n)})
+        "symbols": F.sqrt(F.col("n_symbols") / smoothed),
+        "dup_lines": F.sqrt(F.col("n_dup_lines") / smoothed),
+        "repeats": F.sqrt(F.col("n_repeat_words") / smoothed)})
 
 
 def _factor(group: DataFrame) -> DataFrame:
@@ -100,6 +106,18 @@ def _distance(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.withColumn("distance", sum(F.col(f"z_{i}") ** 2 for i in range(len(STATS)))).select(*rows.columns, "distance")
 
 
+def _moments(change) -> list[Column]:
+    """``change`` of the name of each mean ``m_i`` and covariance ``c_i_j``."""
+    names = [f"m_{i}" for i in range(len(STATS))] + [f"c_{i}_{j}" for i in range(len(STATS)) for j in range(i + 1)]
+    return [change(n).alias(n) for n in names]
+
+
+def _scaled(groups: DataFrame, limit: DataFrame) -> DataFrame:
+    """Scales covariances to the spread of the core, never below the smallest deviations."""
+    scale = F.greatest(F.col("limit") / MIDDLE, F.lit(1.0))
+    return join_small(groups, limit, "group").select("group", *_moments(lambda n: F.col(n) * (scale if n[0] == "c" else 1)))
+
+
 def robust_groups(rows: DataFrame) -> DataFrame:
     """Minimum covariance determinant estimate of each ``group`` of rows with the columns of ``STATS``."""
     middle = rows.groupBy("group").agg(*(F.percentile_approx(s, 0.5, 1000).alias(f"m_{i}") for i, s in enumerate(STATS)))
@@ -112,7 +130,7 @@ def robust_groups(rows: DataFrame) -> DataFrame:
         better = _estimate(join_small(near, limit, "group").filter("distance <= limit"))
         now = better.agg(F.sum("log_det")).first()[0]
         if now is None or now >= before - 1e-3 * abs(before if before != float("inf") else 0.0):
-            return groups if "log_det" in groups.columns else better
+            return _scaled(groups, limit) if "log_det" in groups.columns else better
         groups, before = better, now
 
 
@@ -122,12 +140,18 @@ def _levels(columns: list[str]) -> Column:
                      for k in range(len(columns), -1, -1)))
 
 
-def _chosen_groups(levels: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The narrowest ``group`` with enough distinct vectors for each of the distinct ``levels``; the whole table if none has."""
-    sizes = vectors.groupBy("group").agg(F.count("*").alias("size")).checkpoint()
-    fits = (F.col("size") >= MIN_VECTORS) | (F.col("place") == F.size("levels") - 1)
-    return (join_small(levels.select("levels", F.posexplode("levels").alias("place", "group")), sizes, "group").filter(fits)
-            .groupBy("levels").agg(F.min(F.struct("place", "group")).alias("first")).select("levels", "first.group").checkpoint())
+def _shrunk_groups(levels: DataFrame, vectors: DataFrame, depth: int) -> DataFrame:
+    """Estimate for each narrowest group of the distinct ``levels``, drawn level by level towards the wider one's."""
+    sizes = vectors.groupBy("group").agg(F.count("*").alias("size"))
+    own = robust_groups(vectors).join(sizes, "group").checkpoint()
+    wider = own.join(levels.select(F.get("levels", F.lit(depth)).alias("group")).distinct(), "group").drop("size")
+    for k in range(depth - 1, -1, -1):
+        pairs = levels.select(F.get("levels", F.lit(k)).alias("group"), F.get("levels", F.lit(k + 1)).alias("parent")).distinct()
+        parents = wider.select(F.col("group").alias("parent"), *(F.col(c).alias(f"parent_{c}") for c in wider.columns[1:]))
+        weight = F.coalesce(F.col("size") / (F.col("size") + PARENT_VECTORS), F.lit(0.0))
+        wider = pairs.join(own, "group", "left").join(parents, "parent").select("group", *_moments(
+            lambda n: weight * F.coalesce(n, F.lit(0.0)) + (1 - weight) * F.col(f"parent_{n}"))).checkpoint()
+    return _factor(wider).checkpoint()
 
 
 def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", group_columns: list[str] = GROUP,
@@ -143,9 +167,8 @@ def quality_verdicts(docs: DataFrame, id_column: str = "doc_id", text_column: st
     rows = materialize(_vector(text_statistics(docs).drop("text")), "text-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     vectors = rows.filter(~failed).select(F.explode("levels").alias("group"), *STATS).distinct().checkpoint()
-    chosen = _chosen_groups(rows.select("levels").distinct(), vectors)
-    groups = robust_groups(join_small(vectors, chosen.select("group").distinct().checkpoint(), "group").checkpoint())
-    judged = _distance(join_small(rows, chosen, "levels", "left"), groups).withColumns({"base_failed": failed, "distance": F.sqrt("distance")})
+    groups = _shrunk_groups(rows.select("levels").distinct().checkpoint(), vectors, len(group_columns))
+    judged = _distance(rows.withColumn("group", F.get("levels", F.lit(0))), groups).withColumns({"base_failed": failed, "distance": F.sqrt("distance")})
     return judged.select(F.col("id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "distance", (~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)).alias("kept"))
 
