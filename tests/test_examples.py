@@ -269,3 +269,32 @@ def test_leaderboard_csv_keeps_every_character(spark, tmp_path):
     schema = "user_id bigint, Rank bigint, Artist string, Plays bigint, Minutes double"
     insights.write_leaderboard_csv(spark.createDataFrame(rows, schema), str(tmp_path / "csv"))
     assert sorted(map(tuple, insights.read_leaderboard_csv(spark, str(tmp_path / "csv"), schema).collect())) == rows
+
+
+def listening_year(plays, repeats=2):
+    """Plays of two listeners, made up so that tracks, artists and times repeat and every play was delivered more than once."""
+    rows = [play(1 + i % 3 // 2, f"t{i * i % 5}", str(dt.datetime(2024, 1, 1) + dt.timedelta(hours=7 * i, minutes=i * i % 50)),
+                 str(dt.datetime(2025, 1, 1) + dt.timedelta(days=copy)), artist_id=None if i % 7 == 0 else f"a{i % 4}", name=f"delivery {copy}")
+            for i in range(150) for copy in range(repeats)]
+    return plays(rows)
+
+
+@pytest.mark.parametrize("hot_rows", [None, 60, 4_000_000])
+def test_a_raw_log_has_the_sessions_of_its_latest_copies(mk, hot_rows):
+    plays, _ = mk
+    raw = listening_year(plays)
+    found = sessions.sessionize(raw, hot_rows=hot_rows, bucket_rows=5, copies=True)
+    assert {r.track_name for r in found.select("track_name").distinct().collect()} == {"delivery 1"}
+    expected = sessions.sessionize(staging.dedup_plays(raw))
+    assert found.count() == 150 and found.exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_facts_arranged_by_date_are_the_same_facts(mk, monkeypatch, most):
+    monkeypatch.setattr(facts, "BROADCAST_FEATURE_ROWS", most)
+    plays, feats = mk
+    raw, features = listening_year(plays), feats([feature("t1"), feature("t4")])
+    plain, arranged = facts.listening_facts(raw, features), facts.listening_facts(raw, features, by_date=True)
+    assert arranged.columns == [*plain.columns, "play_date"]
+    assert arranged.filter("play_date <> to_date(played_at)").count() == 0
+    assert arranged.count() == 150 and arranged.drop("play_date").exceptAll(plain).count() == 0
