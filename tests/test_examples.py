@@ -279,6 +279,17 @@ def listening_year(plays, repeats=2):
     return plays(rows)
 
 
+def test_listeners_counted_whole_or_by_buckets_have_the_same_replay_features(mk):
+    from earshot.ml.features import replay_features
+
+    plays, feats = mk
+    stored = facts.listening_facts(listening_year(plays), feats([feature("t1"), feature("t4")])).checkpoint()
+    whole, mixed, split = (replay_features(stored, hot_rows=n) for n in (1000, 60, 0))
+    rows = sorted(map(str, whole.collect()))
+    assert len(rows) == 150 and rows == sorted(map(str, mixed.collect())) == sorted(map(str, split.collect()))
+    assert whole.filter("track_play_count_30d > 3 and artist_play_count_30d > 3 and target_replayed").count() > 0
+
+
 @pytest.mark.parametrize("hot_rows", [None, 60, 4_000_000])
 def test_a_raw_log_has_the_sessions_of_its_latest_copies(mk, hot_rows):
     plays, _ = mk
