@@ -116,6 +116,33 @@ def test_forecast_horizons_and_bands(spark, data_dir):
     assert 0 <= m.mae <= m.rmse and m.n_days == 14
 
 
+def plain_holt_winters(y, alpha, beta, gamma):
+    level, trend = sum(y[:7]) / 7, (sum(y[7:14]) / 7 - sum(y[:7]) / 7) / 7
+    season, errors = [v - level for v in y[:7]], []
+    for t, v in enumerate(y):
+        e = v - (level + trend + season[t % 7])
+        level, trend = level + trend + alpha * e, trend + alpha * beta * e
+        season[t % 7] += gamma * e
+        errors.append(e)
+    return sum(e * e for e in errors), level, trend, season
+
+
+def test_forecast_fits_equal_single_series(spark, monkeypatch):
+    monkeypatch.setattr(forecast, "SERIES_BLOCK", 3)
+    rng = np.random.default_rng(4)
+    series = {u: rng.gamma(2, 20, size=n).tolist() for u, n in enumerate((14, 40, 13, 90, 15, 40, 21))} | {None: [5.0] * 20}
+    rows = [(u, dt.date(2024, 1, 1) + dt.timedelta(days=d), v) for u, y in series.items() for d, v in enumerate(y)]
+    fit = forecast.fit_holt_winters(spark.createDataFrame(rows, "user_id long, date date, minutes_listened double"))
+    assert "explode" not in fit._jdf.queryExecution().toString()  # no copy of a series for each candidate
+    fits = {r.user_id: r for r in fit.collect()}
+    assert set(fits) == {u for u, y in series.items() if len(y) >= 14}
+    for u, r in fits.items():
+        y = series[u]
+        se, level, trend, season = min((plain_holt_winters(y, a, b, g) for a in forecast.ALPHAS for b in forecast.BETAS for g in forecast.GAMMAS), key=lambda x: x[0])
+        assert (r._st.se, r._st.level, r._st.trend, r._st.season) == (pytest.approx(se), pytest.approx(level), pytest.approx(trend), pytest.approx(season))
+        assert r._st.t == len(y) and r._last_date == dt.date(2024, 1, 1) + dt.timedelta(days=len(y) - 1)
+
+
 def test_baseline_cycle(spark):
     daily = spark.createDataFrame([(1, 100.0), (1, None)], "user_id bigint, minutes_listened double")
     rows = forecast.baseline_forecast(daily, "2024-01-01").orderBy("forecast_date").collect()
