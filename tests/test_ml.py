@@ -84,6 +84,15 @@ def test_kmeans_is_a_stable_partition(spark, data_dir):
     assert pdf.cluster_id.nunique() <= 4
 
 
+def test_kmeans_centroids_stand_still_after_the_fit(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    points = spark.createDataFrame([(f"t{k}", *map(float, v)) for k, v in enumerate(rng.uniform(size=(6000, 3)))], "track_id string, x double, y double, z double")
+    steps, checkpoint = [], type(points).checkpoint
+    monkeypatch.setattr(type(points), "checkpoint", lambda df, *a, **kw: steps.append(1) or checkpoint(df, *a, **kw))
+    assert clustering.kmeans_tracks(points, k=8, cols=["x", "y", "z"]).select("cluster_id").distinct().count() == 8
+    assert len(steps) <= 1
+
+
 def test_classifier_metrics_example(spark):
     preds = spark.createDataFrame([(True, True), (True, False), (False, False), (False, False), (False, False)],
                                   "target_replayed boolean, prediction boolean")
