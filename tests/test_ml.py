@@ -72,6 +72,18 @@ def test_dense_cells_repeated_tracks_and_silhouette(spark, monkeypatch):
     assert m.silhouette_score == pytest.approx(np.mean(widths), abs=6e-5)
 
 
+def test_dbscan_stores_few_links_between_many_neighbours(spark, monkeypatch):
+    stored, store = {}, clustering.materialize
+    monkeypatch.setattr(clustering, "materialize", lambda df, name: stored.setdefault(name, store(df, name)))
+    x = np.random.default_rng(5).normal(size=(400, 4))
+    ids = np.array([f"t{k:03d}" for k in range(len(x))], object)
+    points = spark.createDataFrame([(t, *map(float, v)) for t, v in zip(ids, x)], "track_id string, a double, b double, c double, d double")
+    got = {r.track_id: r.cluster_id for r in clustering.dbscan_tracks(points, ["a", "b", "c", "d"], eps=2.0, min_samples=60).collect()}
+    expected, d = brute_dbscan(ids, x, 2.0, 60)
+    assert got == expected
+    assert (d <= 2.0).sum() > 40_000 and stored["links"].count() < 5_000
+
+
 def test_kmeans_is_a_stable_partition(spark, data_dir):
     scaled = jobs.standardized_track_features(spark, os.path.join(data_dir, "sf0.001")).checkpoint()
     labels = clustering.kmeans_tracks(scaled, k=4)
