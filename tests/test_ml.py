@@ -5,6 +5,8 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from earshot.functions.columns import AUDIO12, CLUSTER11
 from earshot.ml import classifier, clustering, forecast, neighbours, recommend
@@ -112,6 +114,18 @@ def test_classifier_metrics_example(spark):
     assert (m.accuracy, m.f1_score, m.n_samples) == (0.8, 0.6667, 5)
 
 
+def test_classifier_predicts_after_an_observed_write(spark, tmp_path):
+    counted = Observation()
+    spark.range(3).observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(str(tmp_path / "observed"))
+    assert counted.get == {"rows": 3}
+    day = dt.datetime(2025, 1, 1)
+    plays = [(k % 5, f"t{k}", day + dt.timedelta(hours=k), k % 2 == 0, *[float(k % 2)] * len(mf.PREDICT17)) for k in range(400)]
+    names = ["user_id", "track_id", "played_at", "target_replayed", *mf.PREDICT17]
+    fitted = classifier.train_replay_classifier(spark.createDataFrame(plays, names), num_trees=3)
+    report = classifier.classifier_metrics(fitted.predictions, fitted.train_rows).first()
+    assert report.n_samples == 400 - 7 * 24 and not fitted.predictions.isEmpty()
+
+
 def test_classifier_beats_majority(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     fitted = classifier.train_replay_classifier(jobs.replay_features(spark, root).checkpoint(), num_trees=20)
