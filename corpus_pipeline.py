@@ -47,11 +47,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates.
 
-    Documents are compared by the texts they came with: a copy that has lost the lines it shares resembles nothing.
+    Documents are compared twice. First by the texts they came with, as a copy that has lost the lines it shares resembles
+    nothing. Those left are then compared by what is left of them, as shared lines may have hidden that the rest is the same.
     """
     whole = join_small(load(spark, sf_dir, "documents"), docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    copies = near_duplicates.near_duplicate_groups(whole, percent=NEAR_PERCENT).filter("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    left = _without_copies(docs, whole)
+    return _without_copies(left, left)
+
+
+def _without_copies(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``texts`` are near duplicates of one with a smaller id."""
+    groups = near_duplicates.near_duplicate_groups(texts, percent=NEAR_PERCENT)
+    copies = groups.filter("not kept").select("doc_id").distinct().checkpoint()
+    return join_small(docs, copies, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
