@@ -54,6 +54,21 @@ def test_session_gap_boundary(mk):
     assert out[3].session_start_ts == out[3].session_end_ts == ts("2024-01-01 01:31:59")
 
 
+def test_a_longer_play_log_is_split_over_more_tasks(spark, tmp_path):
+    played = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id"))
+    log = spark.range(300_000).select((F.col("id") % 50).alias("user_id"), F.concat(F.lit("t"), "id").alias("track_id"), played.alias("played_at"))
+    log.write.parquet(f"{tmp_path}/log")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = sessions.sessionize(spark.read.parquet(f"{tmp_path}/log"))
+        tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("plays"), F.collect_set("user_id").alias("listeners")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sum(t.plays for t in tasks) == 300_000 and max(t.plays for t in tasks) < 300_000
+    assert sum(len(t.listeners) for t in tasks) == 50
+
+
 def test_sessions_across_midnight_and_hot_listener_buckets(mk):
     plays, _ = mk
     rows = [play(1, f"t{i}", f"2024-01-0{1 + (i // 6)} {(20 + 2 * (i % 6)) % 24:02d}:{(i * 7) % 60:02d}:00") for i in range(18)]
